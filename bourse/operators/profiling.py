@@ -20,8 +20,8 @@ INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 # Rank error of approximate medians: 1 / APPROX_ACCURACY of the row count.
 APPROX_ACCURACY = 1000
-# Relative standard deviation of the distinct-count sketch in the screen.
-SCREEN_RSD = 0.01
+# Log2 of the HLL sketch size in the screen: about 1.6 % relative error.
+SCREEN_LG_K = 12
 # Below this estimate the screen recounts exactly, so small counts are exact.
 SCREEN_EXACT_BELOW = 2000
 
@@ -113,18 +113,44 @@ def cardinality_ratios(df: DataFrame) -> DataFrame:
     return _long(values, cols, row)
 
 
+def _sketch_input(df: DataFrame, c: str) -> Column:
+    """A value the HLL sketch accepts that keeps the column's notion of equality.
+
+    Text and integers go in as they are; floating values are hashed to 64
+    bits after turning -0.0 into 0.0 (NaN hashes to one value).
+    """
+    dtype = df.schema[c].dataType
+    col = F.col(c)
+    if isinstance(dtype, (T.StringType, T.IntegerType, T.LongType, T.BinaryType)):
+        return col
+    if isinstance(dtype, (T.ByteType, T.ShortType)):
+        return col.cast("int")
+    if isinstance(dtype, FLOATING):
+        return F.when(col.isNotNull(), F.xxhash64(F.when(col == 0, F.lit(0.0)).otherwise(col.cast("double"))))
+    return F.when(col.isNotNull(), F.xxhash64(col))
+
+
+def _set_input(df: DataFrame, c: str) -> Column:
+    """The column with -0.0 folded into 0.0, so a set sees them as one value."""
+    col = F.col(c)
+    if isinstance(df.schema[c].dataType, FLOATING):
+        return F.when(col == 0, F.lit(0.0).cast(df.schema[c].dataType)).otherwise(col)
+    return col
+
+
 def distinct_screen(
     df: DataFrame,
     low_band: tuple[float, float] = (10, 40),
     pct_band: tuple[float, float] = (0.5, 2.0),
-    rsd: float = SCREEN_RSD,
+    lg_config_k: int = SCREEN_LG_K,
 ) -> DataFrame:
     """(column_name, est_distinct, has_null, near_limit): a cheap distinct-count screen.
 
-    est_distinct estimates the distinct non-NULL values with a HyperLogLog
-    sketch (no shuffle of values); columns estimated below
-    ``SCREEN_EXACT_BELOW`` are recounted exactly, which is cheap because they
-    hold few values.  near_limit flags columns whose count (plus one for
+    est_distinct estimates the distinct non-NULL values with one HyperLogLog
+    sketch per column (compact object buffers merged map-side, so no values
+    are shuffled).  Columns estimated below ``SCREEN_EXACT_BELOW`` are
+    recounted exactly with bounded value sets, which hold at most a few
+    thousand values each.  near_limit flags columns whose count (plus one for
     NULL) lies in ``low_band``, or text columns whose count per row in percent
     lies in ``pct_band``: only those need an exact count before pruning.
     """
@@ -132,18 +158,21 @@ def distinct_screen(
     strings = set(select_by_type(df, "string"))
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(cols):
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"__e{i}"))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, c), lg_config_k)).alias(f"__e{i}"))
         aggs.append(F.max(F.col(c).isNull()).alias(f"__n{i}"))
     first = df.agg(*aggs).first()
     rows = first["__rows"]
-    small = [c for i, c in enumerate(cols) if first[f"__e{i}"] < SCREEN_EXACT_BELOW]
+    small = [c for i, c in enumerate(cols) if (first[f"__e{i}"] or 0) < SCREEN_EXACT_BELOW]
     exact: dict[str, int] = {}
     if small:
-        counted = df.agg(*[F.count_distinct(c).alias(f"__x{i}") for i, c in enumerate(small)]).first()
+        # The sketch bounds these sets to a few thousand values per column.
+        counted = df.agg(
+            *[F.size(F.collect_set(_set_input(df, c))).alias(f"__x{i}") for i, c in enumerate(small)]
+        ).first()
         exact = {c: counted[f"__x{i}"] for i, c in enumerate(small)}
     out = []
     for i, c in enumerate(cols):
-        est = int(exact.get(c, first[f"__e{i}"]))
+        est = int(exact.get(c, first[f"__e{i}"] or 0))
         has_null = bool(first[f"__n{i}"]) if rows else False
         total = est + (1 if has_null else 0)
         near = low_band[0] <= total <= low_band[1]
