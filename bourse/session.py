@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,9 +40,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/bourse-{name}-{uuid.uuid4().hex}"
 
 
-def output_root(spark: SparkSession, name: str) -> str:
-    """A stable folder under the checkpoint folder for a job's outputs."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/bourse-outputs/{name}"
+def output_root(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """A stable folder under the checkpoint folder for a job's outputs.
+
+    Jobs that keep state between runs (streams, resumable catch-ups) pass
+    their input folder as ``source``, so state built from one input is never
+    reused for another.
+    """
+    base = f"{checkpoint_dir(spark).rstrip('/')}/bourse-outputs/{name}"
+    if source is None:
+        return base
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{base}/{digest}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
