@@ -162,3 +162,93 @@ def series_positions(spark: SparkSession, root: str) -> DataFrame:
     """The global order behind the daily job's windows, as a 0-based position."""
     dated = with_date(daily(spark, root))
     return number_rows(dated, series_order(dated), ()).select(*CANONICAL_COLUMNS, "position")
+
+
+def _q(c: str) -> str:
+    return '"' + c + '"'
+
+
+def _no_nan(c: str) -> str:
+    return f"CASE WHEN isnan({_q(c)}) THEN NULL ELSE {_q(c)} END"
+
+
+# Reference SQL (DuckDB) for the per-index queries.  The Date text becomes a
+# day when it is an ISO date with an optional time; each series is ordered by
+# that day and then every other column, NULL first.
+_DATE_SQL = (
+    "CASE WHEN regexp_full_match(trim(\"Date\"), '"
+    + r"[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?"
+    + "') THEN try_cast(trim(\"Date\") AS TIMESTAMP)::DATE END"
+)
+_ORDER_SQL = ", ".join(f"{_q(c)} ASC NULLS FIRST" for c in CANONICAL_COLUMNS if c != "Stock_Index")
+_FEATURES_SQL = f"""WITH d AS (
+  SELECT {_DATE_SQL} AS "Date", {", ".join(_q(c) for c in CANONICAL_COLUMNS[1:])} FROM market_daily
+), f AS (
+  SELECT *,
+    {_no_nan("Daily_High")} - {_no_nan("Daily_Low")} AS Daily_Volatility,
+    ({_no_nan("Close_Price")} - {_no_nan("Open_Price")}) / nullif({_no_nan("Open_Price")}, 0) * 100 AS Daily_Return_Pct,
+    avg({_no_nan("Close_Price")}) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS "7D_MA_Close",
+    CASE WHEN count({_no_nan("Close_Price")}) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) >= 7
+      THEN avg({_no_nan("Close_Price")}) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS Strict_MA,
+    {_no_nan("Close_Price")} - lag({_no_nan("Close_Price")}) OVER w AS Price_Change,
+    avg({_no_nan("Close_Price")}) OVER (w ROWS BETWEEN 30 PRECEDING AND CURRENT ROW) AS Rolling_Mean,
+    stddev_samp({_no_nan("Close_Price")}) OVER (w ROWS BETWEEN 30 PRECEDING AND CURRENT ROW) AS Rolling_Std
+  FROM d WINDOW w AS (PARTITION BY Stock_Index ORDER BY {_ORDER_SQL})
+), g AS (
+  SELECT *,
+    CASE WHEN Price_Change > 0 THEN Price_Change ELSE 0.0 END AS Gain,
+    CASE WHEN Price_Change < 0 THEN -Price_Change ELSE 0.0 END AS Loss,
+    CASE WHEN Daily_Return_Pct > 0.5 THEN 'Bullish' WHEN Daily_Return_Pct < -0.5 THEN 'Bearish'
+      ELSE 'Neutral' END AS Market_Regime,
+    ({_no_nan("Close_Price")} - Rolling_Mean) / nullif(Rolling_Std, 0) AS Z_Score
+  FROM f
+)"""
+_CANON_SQL = ", ".join(_q(c) for c in CANONICAL_COLUMNS)
+
+PRICE_FEATURES_SQL = (
+    _FEATURES_SQL
+    + f"""
+SELECT {_CANON_SQL}, Daily_Volatility, Daily_Return_Pct, "7D_MA_Close", Price_Change, Gain, Loss, Market_Regime
+FROM g"""
+)
+ROLLING_ANOMALIES_SQL = (
+    _FEATURES_SQL
+    + f"""
+SELECT {_CANON_SQL}, Rolling_Mean, Rolling_Std, Z_Score,
+  CASE WHEN abs(Z_Score) > 3 THEN 1 ELSE 0 END AS Is_Anomaly
+FROM g"""
+)
+STRICT_MOVING_AVERAGE_SQL = _FEATURES_SQL + f'\nSELECT {_CANON_SQL}, Strict_MA AS "7D_MA_Close" FROM g'
+INDEX_ANOMALY_DAYS_SQL = (
+    _FEATURES_SQL
+    + f"\nSELECT {_CANON_SQL}, Daily_Return_Pct, Z_Score, Market_Regime FROM g WHERE abs(Z_Score) > 3"
+)
+ANOMALY_COUNTS_BY_INDEX_SQL = (
+    _FEATURES_SQL
+    + """
+SELECT Stock_Index, count(*)::BIGINT AS n_rows, count(Z_Score)::BIGINT AS n_scored,
+  count(*) FILTER (WHERE abs(Z_Score) > 3)::BIGINT AS n_anomalies
+FROM g GROUP BY Stock_Index"""
+)
+TOP_ANOMALOUS_INDICES_SQL = (
+    "SELECT row_number() OVER (ORDER BY n_anomalies DESC, Stock_Index ASC NULLS LAST)::INTEGER AS rank, "
+    "Stock_Index, n_rows, n_anomalies FROM ("
+    + ANOMALY_COUNTS_BY_INDEX_SQL
+    + ") ORDER BY n_anomalies DESC, Stock_Index ASC NULLS LAST LIMIT 10"
+)
+REGIME_COUNTS_BY_INDEX_SQL = (
+    _FEATURES_SQL
+    + "\nSELECT Stock_Index, Market_Regime, count(*)::BIGINT AS count FROM g GROUP BY Stock_Index, Market_Regime"
+)
+RSI_BY_INDEX_SQL = (
+    _FEATURES_SQL
+    + """
+SELECT Stock_Index, count(*)::BIGINT AS n_rows, avg(Gain) AS avg_gain, avg(Loss) AS avg_loss,
+  CASE WHEN avg(Loss) = 0 THEN 0.0 ELSE 100 - 100 / (1 + avg(Gain) / avg(Loss)) END AS RSI
+FROM g GROUP BY Stock_Index"""
+)
+SERIES_POSITIONS_SQL = f"""WITH d AS (
+  SELECT {_DATE_SQL} AS "Date", {", ".join(_q(c) for c in CANONICAL_COLUMNS[1:])} FROM market_daily
+)
+SELECT *, (row_number() OVER (ORDER BY "Date" ASC NULLS FIRST,
+  {", ".join(f"{_q(c)} ASC NULLS FIRST" for c in CANONICAL_COLUMNS[1:])}) - 1)::BIGINT AS position FROM d"""

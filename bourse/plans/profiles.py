@@ -106,3 +106,110 @@ def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     stored = quarantine(_daily(spark, root), f"{out}/validated.parquet", f"{out}/quarantine.parquet")
     return stored.select(*CANONICAL_COLUMNS, "reasons")
 
+
+
+def _quoted(c: str) -> str:
+    return '"' + c + '"'
+
+
+def _union_per_column(select_for: "callable", columns: list[str]) -> str:
+    parts = [select_for(i, c) for i, c in enumerate(columns)]
+    return "SELECT * EXCLUDE (o) FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) ORDER BY o"
+
+
+def _float(c: str) -> bool:
+    return c not in ("Date", "Stock_Index", "Trading_Volume", "Mergers_Acquisitions_Deals")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the profile queries.
+NULL_COUNTS_SQL = _union_per_column(
+    lambda i, c: (
+        f"SELECT {i} AS o, '{c}' AS column_name, "
+        f"count(*) FILTER (WHERE {_quoted(c)} IS NULL)::BIGINT AS n_null, "
+        + (f"count(*) FILTER (WHERE isnan({_quoted(c)}))::BIGINT" if _float(c) else "0::BIGINT")
+        + " AS n_nan, count(*)::BIGINT AS n_rows FROM market_daily"
+    ),
+    CANONICAL_COLUMNS,
+)
+
+COLUMN_DISTINCT_COUNTS_SQL = _union_per_column(
+    lambda i, c: (
+        f"SELECT {i} AS o, '{c}' AS column_name, "
+        f"(count(DISTINCT {_quoted(c)}) + max(CASE WHEN {_quoted(c)} IS NULL THEN 1 ELSE 0 END))::BIGINT"
+        " AS n_distinct FROM market_daily"
+    ),
+    CANONICAL_COLUMNS,
+)
+
+STRING_CARDINALITY_SQL = _union_per_column(
+    lambda i, c: (
+        f"SELECT {i} AS o, '{c}' AS column_name, "
+        f"(count(DISTINCT {_quoted(c)}) + max(CASE WHEN {_quoted(c)} IS NULL THEN 1 ELSE 0 END))::BIGINT"
+        " AS n_distinct, count(*)::BIGINT AS n_rows, "
+        f"(count(DISTINCT {_quoted(c)}) + max(CASE WHEN {_quoted(c)} IS NULL THEN 1 ELSE 0 END)) * 100.0"
+        " / nullif(count(*), 0) AS distinct_pct FROM market_daily"
+    ),
+    ["Date", "Stock_Index"],
+)
+
+PRUNE_REPORT_SQL = (
+    "WITH d AS ("
+    + COLUMN_DISTINCT_COUNTS_SQL.replace(" ORDER BY o", "")
+    + "), r AS (SELECT count(*) AS n FROM market_daily) "
+    "SELECT column_name, n_distinct, n_distinct < 20 AS low_distinct, "
+    "(column_name IN ('Date', 'Stock_Index') AND coalesce(n_distinct * 100.0 / nullif(r.n, 0) > 1, false))"
+    " AS high_cardinality, "
+    "((n_distinct < 20 OR (column_name IN ('Date', 'Stock_Index') AND "
+    "coalesce(n_distinct * 100.0 / nullif(r.n, 0) > 1, false))) AND column_name NOT IN "
+    "('Date', 'Open_Price', 'Close_Price', 'Daily_High', 'Daily_Low')) AS dropped FROM d, r"
+)
+
+MISSING_CLOSE_ROWS_SQL = "SELECT * FROM market_daily WHERE Close_Price IS NULL"
+
+REPEATED_ROWS_SQL = (
+    "SELECT *, count(*)::BIGINT AS copies FROM market_daily GROUP BY ALL HAVING count(*) >= 2"
+)
+
+
+def _present(c: str) -> str:
+    return f"CASE WHEN isnan({_quoted(c)}::DOUBLE) THEN NULL ELSE {_quoted(c)}::DOUBLE END"
+
+
+EXACT_MEDIANS_SQL = _union_per_column(
+    lambda i, c: (
+        f"SELECT {i} AS o, '{c}' AS column_name, count({_present(c)})::BIGINT AS n, "
+        f"quantile_cont({_present(c)}, 0.5)::DOUBLE AS median FROM market_daily"
+    ),
+    NUMERIC_COLUMNS,
+)
+
+FILL_MISSING_EXACT_SQL = (
+    "WITH m AS (SELECT "
+    + ", ".join(f"quantile_cont({_present(c)}, 0.5)::DOUBLE AS {_quoted('m_' + c)}" for c in NUMERIC_COLUMNS)
+    + " FROM market_daily) SELECT \"Date\", Stock_Index, "
+    + ", ".join(f"coalesce({_present(c)}, m.{_quoted('m_' + c)}) AS {_quoted(c)}" for c in NUMERIC_COLUMNS)
+    + " FROM market_daily, m"
+)
+
+
+def _pair_sql(group: str | None) -> str:
+    cols = NUMERIC_COLUMNS
+    present = ", ".join(f"{_present(c)} AS {_quoted(c)}" for c in cols)
+    g = f"{group}, " if group else ""
+    parts = []
+    for x in cols:
+        for y in cols:
+            qx, qy = _quoted(x), _quoted(y)
+            defined = f"regr_count({qy}, {qx}) >= 2 AND regr_sxx({qy}, {qx}) > 0 AND regr_syy({qy}, {qx}) > 0"
+            value = (
+                "1.0" if x == y else f"regr_sxy({qy}, {qx}) / sqrt(regr_sxx({qy}, {qx}) * regr_syy({qy}, {qx}))"
+            )
+            parts.append(
+                f"SELECT {g}'{x}' AS col_x, '{y}' AS col_y, CASE WHEN {defined} THEN {value} END AS corr, "
+                f"regr_count({qy}, {qx})::BIGINT AS n FROM t" + (f" GROUP BY {group}" if group else "")
+            )
+    return f"WITH t AS (SELECT {g}{present} FROM market_daily) " + "\nUNION ALL\n".join(parts)
+
+
+MARKET_CORRELATIONS_SQL = _pair_sql(None)
+CORRELATIONS_BY_INDEX_SQL = _pair_sql("Stock_Index")
