@@ -114,7 +114,9 @@ def with_series_indicators(
         }
         return {k: v for k, v in out.items() if _needs(k, columns)}
 
-    windowed = over_blocks(df, partition_by, compute, position=position, before=ROLLING_ROWS - 1)
+    windowed = over_blocks(
+        df, partition_by, compute, position=position, before=ROLLING_ROWS - 1, block_rows=block_rows
+    )
     derived: dict[str, Column] = {}
     if "Gain" in columns:
         derived["Gain"] = gain("Price_Change")
