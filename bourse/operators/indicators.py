@@ -20,7 +20,7 @@ from bourse.functions import (
     market_regime,
     nan_to_null,
 )
-from bourse.operators.series import DEFAULT_BLOCK_ROWS, over_blocks
+from bourse.operators.series import over_blocks
 from bourse.session import join_side_table
 
 # Frame lengths of the daily job, in rows: the short moving average and the
@@ -86,7 +86,7 @@ def with_series_indicators(
     position: str = "position",
     close: str = "Close_Price",
     moving_min_periods: int = 1,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
     columns: Sequence[str] = (
         "7D_MA_Close",
         "Price_Change",

@@ -26,8 +26,11 @@ from pyspark.sql import functions as F
 
 from bourse.session import cut_lineage, join_side_table
 
-# Positions per block in ``over_blocks``; a block plus its halo must fit in one task.
+# Most positions per block in ``over_blocks``; a block plus its halo must fit in one task.
 DEFAULT_BLOCK_ROWS = 200_000
+# Fewest positions per block when the size is chosen from the data, as a
+# multiple of the frame reach, so halo copies stay a small share of the rows.
+MIN_BLOCK_REACHES = 32
 
 _BUCKET = "__bucket"
 _ROW = "__row"
@@ -81,6 +84,27 @@ def number_rows(
     ).drop(_BUCKET, _ROW, _FIRST, _OFFSET)
 
 
+def fitted_block_rows(
+    df: DataFrame,
+    position: str = "position",
+    reach: int = 1,
+    max_rows: int = DEFAULT_BLOCK_ROWS,
+) -> int:
+    """A block size that gives about one block per shuffle partition.
+
+    The longest series (its largest position, one aggregate over ``df``) is cut
+    into as many blocks as the session has shuffle partitions, never below
+    ``MIN_BLOCK_REACHES`` frame reaches and never above ``max_rows``.  Short
+    series then still spread over every core, and long ones stay bounded.
+    """
+    longest = df.agg(F.max(position)).first()[0]
+    floor = max(1, reach) * MIN_BLOCK_REACHES
+    if longest is None:
+        return floor
+    per_partition = -(-(int(longest) + 1) // shuffle_partitions(df))
+    return max(floor, min(max_rows, per_partition))
+
+
 def over_blocks(
     df: DataFrame,
     partition_by: Sequence[str],
@@ -88,15 +112,18 @@ def over_blocks(
     position: str = "position",
     before: int = 0,
     after: int = 0,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Evaluate window columns per series in row blocks with halos.
 
     ``compute`` receives the window specification (series and block, ordered
     by position) and returns the new columns by name.  Frames may reach at most
     ``before`` rows back and ``after`` rows forward; results equal those of one
-    window over the whole series.
+    window over the whole series.  ``block_rows=None`` fits the block size to
+    the data (see ``fitted_block_rows``).
     """
+    if block_rows is None:
+        block_rows = fitted_block_rows(df, position, max(before, after, 1))
     if block_rows < max(before, after, 1):
         raise ValueError("block_rows must cover the largest frame reach")
     pos = F.col(position)
