@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bourse.functions import daily_volatility, nan_to_null
 from bourse.operators.analysis import correlation_matrix, decompose
 from bourse.operators.cleaning import with_date
 from bourse.operators.indicators import (
@@ -158,6 +159,50 @@ def close_quantiles_by_index(spark: SparkSession, root: str) -> DataFrame:
     return quantiles_by_group(daily(spark, root), SERIES, "Close_Price")
 
 
+def monthly_summary(dated: DataFrame) -> DataFrame:
+    """Per index and calendar month: days, first and last close, return, range, volume.
+
+    ``dated`` is the feed with Date cast to a day.  First and last follow the
+    series order (Date, then every other column, NULL first); ``min_by`` and
+    ``max_by`` over a struct of that order pick them inside one hash aggregate,
+    so the rows are combined map-side and never sorted or gathered per index.
+    Rows without a Date form one NULL month of their index.
+    """
+    order = F.struct(*_order_columns(dated))
+    close = nan_to_null("Close_Price")
+    summary = dated.groupBy("Stock_Index", F.trunc("Date", "month").alias("month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_days"),
+        F.min_by(close, order).alias("first_close"),
+        F.max_by(close, order).alias("last_close"),
+        F.avg(daily_volatility(nan_to_null("Daily_High"), nan_to_null("Daily_Low"))).alias("avg_daily_range"),
+        F.max(nan_to_null("Daily_High")).alias("max_high"),
+        F.min(nan_to_null("Daily_Low")).alias("min_low"),
+        F.sum("Trading_Volume").cast("bigint").alias("total_volume"),
+    )
+    change = F.try_divide(F.col("last_close") - F.col("first_close"), F.col("first_close"))
+    return summary.withColumn("month_return_pct", change * F.lit(100.0)).select(
+        "Stock_Index",
+        "month",
+        "n_days",
+        "first_close",
+        "last_close",
+        "month_return_pct",
+        "avg_daily_range",
+        "max_high",
+        "min_low",
+        "total_volume",
+    )
+
+
+def _order_columns(dated: DataFrame) -> list[str]:
+    return ["Date"] + [c for c in dated.columns if c not in ("Date", *SERIES)]
+
+
+def monthly_index_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly bars of every index: first and last close, return, mean range, extremes, volume."""
+    return monthly_summary(with_date(daily(spark, root)))
+
+
 def series_positions(spark: SparkSession, root: str) -> DataFrame:
     """The global order behind the daily job's windows, as a 0-based position."""
     dated = with_date(daily(spark, root))
@@ -252,3 +297,26 @@ SERIES_POSITIONS_SQL = f"""WITH d AS (
 )
 SELECT *, (row_number() OVER (ORDER BY "Date" ASC NULLS FIRST,
   {", ".join(f"{_q(c)} ASC NULLS FIRST" for c in CANONICAL_COLUMNS[1:])}) - 1)::BIGINT AS position FROM d"""
+
+# Monthly bars: first and last close of each index month in series order.
+MONTHLY_INDEX_SUMMARY_SQL = f"""WITH d AS (
+  SELECT {_DATE_SQL} AS "Date", {", ".join(_q(c) for c in CANONICAL_COLUMNS[1:])} FROM market_daily
+), r AS (
+  SELECT *, date_trunc('month', "Date")::DATE AS month,
+    row_number() OVER (PARTITION BY Stock_Index, date_trunc('month', "Date") ORDER BY {_ORDER_SQL}) AS up,
+    row_number() OVER (PARTITION BY Stock_Index, date_trunc('month', "Date") ORDER BY
+      {", ".join(f"{_q(c)} DESC NULLS LAST" for c in CANONICAL_COLUMNS if c != "Stock_Index")}) AS down
+  FROM d
+), m AS (
+  SELECT Stock_Index, month, count(*)::BIGINT AS n_days,
+    max({_no_nan("Close_Price")}) FILTER (WHERE up = 1) AS first_close,
+    max({_no_nan("Close_Price")}) FILTER (WHERE down = 1) AS last_close,
+    avg({_no_nan("Daily_High")} - {_no_nan("Daily_Low")}) AS avg_daily_range,
+    max({_no_nan("Daily_High")}) AS max_high, min({_no_nan("Daily_Low")}) AS min_low,
+    sum(Trading_Volume)::BIGINT AS total_volume
+  FROM r GROUP BY Stock_Index, month
+)
+SELECT Stock_Index, month, n_days, first_close, last_close,
+  (last_close - first_close) / nullif(first_close, 0) * 100 AS month_return_pct,
+  avg_daily_range, max_high, min_low, total_volume
+FROM m"""
