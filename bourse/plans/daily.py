@@ -199,18 +199,18 @@ def refresh(
 
 def refresh_market(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Scheduled entry point: full refresh of the daily feed into the output folder."""
-    return refresh(read_table(spark, root, "market_daily"), output_root(spark, "refresh_market"), as_of)
+    return refresh(read_table(spark, root, "market_daily"), output_root(spark, "refresh_market", root), as_of)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The audit of the enriched table, read back from its stored Parquet."""
-    out = output_root(spark, "quality_report")
+    out = output_root(spark, "quality_report", root)
     write_parquet(enrich_market(spark, root), f"{out}/enriched.parquet")
     return quality_report_of(read_parquet(spark, f"{out}/enriched.parquet"))
 
 
 def _stored_positioned(spark: SparkSession, root: str, name: str) -> DataFrame:
-    out = output_root(spark, name)
+    out = output_root(spark, name, root)
     write_parquet(enrich_positioned(read_table(spark, root, "market_daily")), f"{out}/enriched_positioned.parquet")
     return read_parquet(spark, f"{out}/enriched_positioned.parquet")
 
@@ -297,7 +297,7 @@ def explore(df: DataFrame) -> DataFrame:
 def explore_market(spark: SparkSession, root: str) -> DataFrame:
     """The exploratory flow over the daily feed; writes one ordered CSV."""
     explored = explore(read_table(spark, root, "market_daily"))
-    out = output_root(spark, "explore_market")
+    out = output_root(spark, "explore_market", root)
     # Range-partitioned on file position, so the part files hold consecutive rows.
     write_csv(explored.drop(FILE_POSITION), f"{out}/explored_csv")
     return explored.drop(FILE_POSITION)

@@ -62,7 +62,7 @@ def standardize(df: DataFrame, path: str) -> DataFrame:
 
 def standardize_export(spark: SparkSession, root: str) -> DataFrame:
     """The vendor export under the canonical names, written as header CSV."""
-    out = output_root(spark, "standardize_export")
+    out = output_root(spark, "standardize_export", root)
     return standardize(read_table(spark, root, "market_export_raw"), f"{out}/standardized_csv")
 
 
@@ -79,7 +79,7 @@ def load_export_typed(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_export(spark: SparkSession, root: str) -> DataFrame:
     """End to end: standardize the export, type it, clean and enrich it, store it."""
-    out = output_root(spark, "enrich_export")
+    out = output_root(spark, "enrich_export", root)
     text = standardize(read_table(spark, root, "market_export_raw"), f"{out}/standardized_csv")
     enriched = enrich(typed_export(text))
     write_parquet(enriched, f"{out}/enriched.parquet")

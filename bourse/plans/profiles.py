@@ -102,7 +102,7 @@ def quarantine(df: DataFrame, validated_path: str, quarantine_path: str) -> Data
 
 def quarantine_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the daily feed lacking a usable date or price, with the reasons."""
-    out = output_root(spark, "quarantine_bad_rows")
+    out = output_root(spark, "quarantine_bad_rows", root)
     stored = quarantine(_daily(spark, root), f"{out}/validated.parquet", f"{out}/quarantine.parquet")
     return stored.select(*CANONICAL_COLUMNS, "reasons")
 

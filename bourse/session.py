@@ -13,45 +13,54 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster.
+def shared_folder(spark: SparkSession) -> str:
+    """The configured folder that the driver and all executors share.
 
-    Uses the folder already set on the SparkContext, else the session setting
-    ``spark.checkpoint.dir``, else a folder under the SQL warehouse.  Lineage
-    cuts must land on storage every executor can reach.
+    This is ``spark.checkpoint.dir`` as set for the session or the application,
+    else a folder under the SQL warehouse.  It is the same in every session
+    with the same settings, unlike ``SparkContext.getCheckpointDir``, to which
+    Spark adds a random part.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
-    if not configured:
-        # Unset: use a folder under the warehouse, which a cluster keeps on shared storage.
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        configured = f"{warehouse.rstrip('/')}/bourse-checkpoints"
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if configured:
+        return configured.rstrip("/")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/bourse-shared"
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder of this session's lineage cuts, set from ``shared_folder`` when unset."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_folder(spark))
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint folder for intermediate tables."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/bourse-{name}-{uuid.uuid4().hex}"
+    """A fresh folder under the shared folder for intermediate tables."""
+    return f"{shared_folder(spark)}/bourse-scratch/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as an intermediate Parquet table and read it back.
+
+    The table outlives lost executors and later readers fetch only the columns they use.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def output_root(spark: SparkSession, name: str, source: str | None = None) -> str:
-    """A stable folder under the checkpoint folder for a job's outputs.
+def output_root(spark: SparkSession, name: str, source: str) -> str:
+    """A job's own output and state folder for one input folder.
 
-    Jobs that keep state between runs (streams, resumable catch-ups) pass
-    their input folder as ``source``, so state built from one input is never
-    reused for another.
+    It stays the same between sessions with the same settings, so a restarted
+    job finds its earlier commits, and two inputs never share it.
     """
-    base = f"{checkpoint_dir(spark).rstrip('/')}/bourse-outputs/{name}"
-    if source is None:
-        return base
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{base}/{digest}"
+    return f"{shared_folder(spark)}/bourse-outputs/{name}/{digest}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
