@@ -8,7 +8,9 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -17,41 +19,76 @@ from tokenizers import Tokenizer
 
 # Documents are balanced in groups that fill about this many sequences.
 GROUP_SEQUENCES = 24
-# Token ids of at most this many different words are remembered in each task.
-REMEMBERED_WORDS = 400_000
+# Token ids of at most this many words, and of as many spellings of them as a
+# quarter of that, are remembered by each Python worker.
+REMEMBERED_WORDS = 800_000
 ID_BYTES = 4
 
 # White space that str.split and the tokenizer treat differently.
 _UNUSUAL_SPACE = re.compile("[\x1c-\x1f]")
 
 
-class WordTokens(dict):
-    """Little-endian 32-bit token ids of single words, filled from a tokenizer.
+# A word of Latin letters, and the punctuation that follows it.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)").fullmatch
 
-    The tokenizer never joins characters across white space, so the ids of a
-    text are those of its words in turn, and each word is encoded once.
+
+class WordTokens:
+    """Token ids of texts as little-endian 32-bit numbers, remembered by word.
+
+    The tokenizer folds case and never joins characters across white space, nor
+    letters with punctuation.  So the ids of a text are those of its words in
+    turn, those of a plain word are those of its letters in lower case and of its
+    punctuation, and each of these is encoded once.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join(i.to_bytes(ID_BYTES, "little") for i in e.ids) for e in found]
+        self.words: dict[str, bytes] = {"": b""}
+        self.spellings: dict[str, bytes] = {}
+
+    def _encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _learn(self, spellings: set[str]) -> None:
+        """Encode the words of new spellings, those of plain letters in one call."""
+        parts = {}
+        for word in spellings:
+            plain = _PLAIN(word)
+            parts[word] = (plain[1].lower(), plain[2]) if plain else ("", word)
+        new = list({letters for letters, _ in parts.values() if letters not in self.words})
+        if new:
+            found = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
+            ids = np.array(found.ids, dtype="<u4").tobytes()
+            ends = np.flatnonzero(np.diff(found.word_ids, append=-1)) + 1
+            start = 0
+            for word, end in zip(new, (ends * ID_BYTES).tolist()):
+                self.words[word] = ids[start:end]
+                start = end
+        for word, (letters, rest) in parts.items():
+            if rest not in self.words:
+                self.words[rest] = self._encode(rest)
+            self.spellings[word] = self.words[letters] + self.words[rest]
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words = {"": b""}
+        if len(self.spellings) > REMEMBERED_WORDS // 4:
+            self.spellings.clear()
         split = [None if _UNUSUAL_SPACE.search(t) else t.split() for t in texts]
-        new = list({w for words in split if words for w in words if w not in self})
-        self.update(zip(new, self._encode(new)))
+        self._learn({w for words in split if words for w in words if w not in self.spellings})
         return [
-            self._encode([t])[0] if words is None else b"".join(map(self.__getitem__, words))
+            self._encode(t) if words is None else b"".join(map(self.spellings.__getitem__, words))
             for t, words in zip(texts, split)
         ]
 
 
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """The tokenizer of a file, shared by the tasks of a Python worker."""
+    return WordTokens(path)
+
+
 @dataclass
 class Piece:
     """Consecutive ids of one document."""
@@ -174,7 +211,7 @@ def pack_documents(
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, packer = WordTokens(tokenizer_path), Packer(capacity)
+        tokens, packer = word_tokens(tokenizer_path), Packer(capacity)
         sequence = TaskContext.get().partitionId() << 40
         group: list[Piece] = []
         rows: list[tuple] = []
