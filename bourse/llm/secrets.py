@@ -69,7 +69,8 @@ def format_spans(text: str, formats: list[Automaton], taken: list[tuple[int, int
     for m in CANDIDATE.finditer(text):
         value = m[0].rstrip(".=-/")
         end = m.start() + len(value)
-        if any(a < end and m.start() < b for a, _, b in taken):
+        # Words of one case, though long, are no candidates.
+        if value[1:].islower() or value.isupper() or any(a < end and m.start() < b for a, _, b in taken):
             continue
         scores = [(f.score(value, f.least - 0.2), -i) for i, f in enumerate(formats)]
         best, i = max(scores)
