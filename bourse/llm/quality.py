@@ -121,10 +121,12 @@ def fit_quality(
     return fit(got[list(FEATURES)].to_numpy(), got["label"].to_numpy(), np.array(list(FEATURES.values())))
 
 
-def score_quality(docs: DataFrame, model: TreeModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: TreeModel, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Count, check and score every document.
 
-    Returns the id, the ``COUNTS``, ``base_failed`` (fewer than 10 words, or more
+    Returns the id, the columns named in ``keep``, the ``COUNTS``, ``base_failed`` (fewer than 10 words, or more
     than 20 % of them in repeated five-word windows), ``score`` (probability of
     good quality) and ``kept`` (not failed, and a score of at least one half).
     A missing or empty text has no words and fails.  Repeated rows are scored
@@ -136,13 +138,13 @@ def score_quality(docs: DataFrame, model: TreeModel, id_col: str = "doc_id", tex
             counts, features = statistics(texts)
             failed = (counts[:, 0] < 10) | (100 * counts[:, 4] > 20 * counts[:, 0])
             score = 1 / (1 + np.exp(-model.scores(features)))
-            columns = [batch.column("id"), *map(pa.array, counts.T), pa.array(failed), pa.array(score)]
+            columns = [*batch.columns[1:], *map(pa.array, counts.T), pa.array(failed), pa.array(score)]
             columns.append(pa.array(~failed & (score >= 0.5)))
-            yield pa.RecordBatch.from_arrays(columns, names=["id", *COUNTS, "base_failed", "score", "kept"])
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[1:], *COUNTS, "base_failed", "score", "kept"])
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    kept = [F.col(c).alias(f"kept_{i}") for i, c in enumerate(keep)]
+    texts = docs.select(F.col(text_col).alias("text"), F.col(id_col).alias("id"), *kept)
+    passed = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in texts.schema[1:])
     counts = ", ".join(f"{c} long" for c in COUNTS)
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(
-        task, f"id {kind}, {counts}, base_failed boolean, score double, kept boolean"
-    ).withColumnRenamed("id", id_col)
+    scored = texts.mapInArrow(task, f"{passed}, {counts}, base_failed boolean, score double, kept boolean")
+    return scored.toDF(id_col, *keep, *COUNTS, "base_failed", "score", "kept")
