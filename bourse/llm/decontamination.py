@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from bourse.llm.words import Words, groups, words_of
 
-TERMS = 1 << 15
-DIMENSIONS = 128
+TERMS = 1 << 14
+DIMENSIONS = 64
 # Windows start every so many words and hold whole multiples of it.
 STEP = 16
 COSINE = 0.4
