@@ -5,12 +5,12 @@ shingles reaches a threshold.  The search runs in four steps:
 
 1. Each text gets a MinHash signature of ``CHUNKS * WIDTH`` symbols of 16 bits.
    Texts with equal shingle sets form a class, of which one goes on.
-2. Signatures are cut into chunks.  If two differ in at most ``MAX_DISTANCE``
+2. Signatures are cut into chunks.  If two differ in at most ``SURE_DISTANCE``
    symbols, then some chunk differs in at most one (pigeonhole), so they
    share one of the keys that leave out one symbol of a chunk.
 3. Members of a key are compared with its first member, which joins large
    groups at once.  Only keys whose members are still in several components
-   are then compared in full, across components.
+   are then compared in full, across components and among sets of like size.
 4. Every link is confirmed on the full shingle sets.
 """
 
@@ -20,19 +20,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bourse.llm.components import connected_components
 from bourse.llm.words import groups, mix, runs, words_of
 from bourse.session import stored
 
-CHUNKS = 16
-WIDTH = 4
-# Two signatures within this many differing symbols always meet in a key.  At
-# similarity 0.75 a pair differs in 16 of 64 symbols on average, and in more
-# than 31 about once in 50,000 pairs, most of which still share a key.
-MAX_DISTANCE = 2 * CHUNKS - 1
+CHUNKS = 12
+WIDTH = 5
+# Two signatures within this many differing symbols always meet in a key, and most
+# others up to ``MAX_DISTANCE`` do.  At similarity 0.75 a pair differs in 15 of 60
+# symbols on average; about one such pair in 150,000 meets in no key, and fewer
+# differ in more than ``MAX_DISTANCE``.
+SURE_DISTANCE = 2 * CHUNKS - 1
+MAX_DISTANCE = 31
 
 _RANDOM = np.random.default_rng(2024)
 _XOR = _RANDOM.integers(0, 2**63, CHUNKS * WIDTH, dtype=np.uint64)
@@ -113,23 +115,19 @@ def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shingle_sets(width: int):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in groups(batches, "text"):
-            packed = [s.astype("<u8").tobytes() for s in _sets(texts, width)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(packed, pa.binary())], names=["id", "shingles"])
+            sets = list(_sets(texts, width))
+            ends = np.cumsum([0, *map(len, sets)])
+            shingles = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), _long(np.concatenate(sets)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), shingles.cast(pa.list_(pa.int64()))], names=["id", "shingles"]
+            )
 
     return task
 
 
-def _confirm(percent: int):
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("shingles_a"), batch.column("shingles_b")):
-                one, two = (np.frombuffer(v.as_buffer(), dtype="<u8") for v in (x, y))
-                common = len(one) + len(two) - len(np.union1d(one, two))
-                keep.append(100 * common >= percent * (len(one) + len(two) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return task
+def _like_sizes(one: Column, two: Column, percent: int) -> Column:
+    """Whether sets of these sizes can reach the similarity at all."""
+    return 100 * F.least(one, two) >= percent * F.greatest(one, two)
 
 
 def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -139,15 +137,17 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, p
             F.col("id").alias(side), F.col("size").alias(f"size_{side}"), F.col("signature").alias(f"signature_{side}")
         )
         pairs = pairs.join(named, side)
-    fits = (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+    fits = _like_sizes(F.col("size_a"), F.col("size_b"), percent)
     pairs = stored(pairs.where(fits).mapInArrow(_close, "a long, b long"), "candidates")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     sets = stored(
-        texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets(width), "id long, shingles binary"), "sets"
+        texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets(width), "id long, shingles array<long>"), "sets"
     )
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
-    return stored(pairs.mapInArrow(_confirm(percent), "a long, b long"), "links")
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    union = F.size("shingles_a") + F.size("shingles_b") - common
+    return stored(pairs.where(100 * common >= percent * union).select("a", "b"), "links")
 
 
 def near_duplicates(
@@ -185,12 +185,16 @@ def near_duplicates(
     joined = connected_components(links)
     placed = members.join(joined, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_keys = stored(placed.join(split.where("low < high").select("key"), "key"), "open")
-    other = open_keys.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
+    open_keys = placed.join(split.where("low < high").select("key"), "key").join(classes.select("id", "size"), "id")
+    open_keys = stored(open_keys, "open")
+    other = open_keys.select(
+        "key", F.col("id").alias("b"), F.col("component").alias("other"), F.col("size").alias("other_size")
+    )
     across = (
         open_keys.withColumnRenamed("id", "a")
         .join(other, "key")
         .where("a < b and component <> other")
+        .where(_like_sizes(F.col("size"), F.col("other_size"), percent))
         .select("a", "b")
         .distinct()
         .join(star, ["a", "b"], "left_anti")

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are processed in groups of about this many bytes, which bounds memory.
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 1_000_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
