@@ -8,9 +8,11 @@ shingles reaches a threshold.  The search runs in four steps:
 2. Signatures are cut into chunks.  If two differ in at most ``SURE_DISTANCE``
    symbols, then some chunk differs in at most one (pigeonhole), so they
    share one of the keys that leave out one symbol of a chunk.
-3. Members of a key are compared with its first member, which joins large
-   groups at once.  Only keys whose members are still in several components
-   are then compared in full, across components and among sets of like size.
+3. Members of a key are compared with its first member, and then with the one
+   that is most like the others, which joins large groups at once.  Only keys whose members are still in several components
+   are then compared in full, across components.  There, shingles that a text
+   shares with no other bound its similarity to any, which rules out the many
+   pairs of copies that each differ from a common original in their own way.
 4. Every link is confirmed on the full shingle sets.
 """
 
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse.llm.components import connected_components
@@ -125,9 +127,34 @@ def _shingle_sets(width: int):
     return task
 
 
-def _like_sizes(one: Column, two: Column, percent: int) -> Column:
-    """Whether sets of these sizes can reach the similarity at all."""
-    return 100 * F.least(one, two) >= percent * F.greatest(one, two)
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Each pair once, as ``a`` < ``b``."""
+    one, two = pairs.columns
+    return pairs.select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).distinct()
+
+
+def _shared_sizes(sets: DataFrame) -> DataFrame:
+    """How many of the shingles of each text another one has too (``shared``)."""
+    owners = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    alone = owners.agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
+    sizes = sets.groupBy("id").agg(F.sum(F.size("shingles")).alias("all"))
+    return sizes.join(alone, "id", "left").select("id", (F.col("all") - F.coalesce("alone", F.lit(0))).alias("shared"))
+
+
+def _with_centres(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Members with the centre of their key, what they have in common with it, and whether that is a link.
+
+    The centre is the member with the largest part in common with others.
+    """
+    best = F.max_by("id", F.struct(F.col("shared") / F.col("size"), "id"))
+    members = stored(members.join(members.groupBy("key").agg(best.alias("centre")), "key"), "centred")
+    pairs = members.select("id", "centre").distinct().join(sets, "id")
+    pairs = pairs.join(sets.select(F.col("id").alias("centre"), F.col("shingles").alias("middle")), "centre")
+    common = F.size(F.array_intersect("shingles", "middle"))
+    pairs = pairs.select("id", "centre", common.alias("common"), (F.size("shingles") + F.size("middle") - common).alias("union"))
+    near = F.max(100 * F.col("common") >= percent * F.col("union"))
+    pairs = pairs.groupBy("id", "centre").agg(F.max("common").alias("common"), near.alias("near"))
+    return stored(members.join(pairs, ["id", "centre"]), "measured")
 
 
 def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -137,7 +164,7 @@ def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, p
             F.col("id").alias(side), F.col("size").alias(f"size_{side}"), F.col("signature").alias(f"signature_{side}")
         )
         pairs = pairs.join(named, side)
-    fits = _like_sizes(F.col("size_a"), F.col("size_b"), percent)
+    fits = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
     pairs = stored(pairs.where(fits).mapInArrow(_close, "a long, b long"), "candidates")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     sets = stored(
@@ -180,25 +207,29 @@ def near_duplicates(
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     members = stored(keys.join(shared.select("key", "first"), "key"), "members")
 
-    star = members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    star = _ordered(members.where("id <> first").select("first", "id"))
     links = _links(star, classes, texts, width, percent)
     joined = connected_components(links)
     placed = members.join(joined, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_keys = placed.join(split.where("low < high").select("key"), "key").join(classes.select("id", "size"), "id")
-    open_keys = stored(open_keys, "open")
-    other = open_keys.select(
-        "key", F.col("id").alias("b"), F.col("component").alias("other"), F.col("size").alias("other_size")
-    )
+    open_keys = stored(placed.join(split.where("low < high").select("key"), "key"), "open")
+    sets = texts.join(open_keys.select("id").distinct(), "id", "left_semi")
+    sets = stored(sets.mapInArrow(_shingle_sets(width), "id long, shingles array<long>"), "open-sets")
+    shared = _shared_sizes(sets).join(classes.select("id", "size"), "id")
+    one = open_keys.join(shared.where(100 * F.col("shared") >= percent * F.col("size")), "id").drop("component")
+    one = _with_centres(one, sets, percent)
+    links = links.union(_ordered(one.where("near and id <> centre").select("id", "centre")))
+    joined = connected_components(links)
+    one = one.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    two = one.toDF(*[f"{c}_b" for c in one.columns])
+    # Two texts have in common at most what both share with the centre, and what both share with others only.
+    most = F.least("common", "common_b") + F.least(F.expr("shared - common"), F.expr("shared_b - common_b"))
     across = (
-        open_keys.withColumnRenamed("id", "a")
-        .join(other, "key")
-        .where("a < b and component <> other")
-        .where(_like_sizes(F.col("size"), F.col("other_size"), percent))
-        .select("a", "b")
-        .distinct()
-        .join(star, ["a", "b"], "left_anti")
+        one.join(two, F.col("key") == F.col("key_b"))
+        .where("id < id_b and component <> component_b")
+        .where((100 + percent) * most >= percent * (F.col("size") + F.col("size_b")))
     )
+    across = _ordered(across.select("id", "id_b")).join(star, ["a", "b"], "left_anti")
     links = links.union(_links(across, classes, texts, width, percent))
     joined = connected_components(links).select(F.col("id").alias("class"), "component")
 
