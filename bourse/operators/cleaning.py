@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,9 @@ from bourse.operators.profiling import (
     exact_median_values,
     select_by_type,
 )
+from bourse.operators.series import number_rows
 from bourse.session import cut_lineage, join_side_table
+from bourse.sources.io import with_csv_order
 
 # Pruning limits of the daily job: fewer than MIN_UNIQUE distinct values, or
 # text with more than MAX_CARDINALITY_PCT distinct values per 100 rows.
@@ -45,11 +48,15 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
 
 
 def with_file_position(df: DataFrame, name: str = FILE_POSITION) -> DataFrame:
-    """Add the 0-based row number in file order to a freshly read Parquet table.
+    """Add the 0-based row number in file order to a freshly read table.
 
-    Files are taken in path order and rows in their stored order; per-file
-    offsets come from a small per-file count.
+    Files are taken in path order and rows in their stored order.  Parquet keeps
+    row numbers, so a small count per file gives the offsets; rows of other
+    formats, such as CSV, are numbered by file, place of the split and row in it.
     """
+    if "row_index" not in df.select("_metadata").schema[0].dataType.names:
+        placed = with_csv_order(df, "__place")
+        return number_rows(placed, [F.col("__place").asc()], position=name).drop("__place")
     meta = df.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__idx"))
     files = meta.groupBy("__file").agg(F.count(F.lit(1)).alias("__rows"))
     files = files.withColumn(
@@ -168,10 +175,17 @@ def prune_columns(
     return df.drop(*columns_to_prune(df, min_unique, max_cardinality_pct, keep))
 
 
-def impute_nan(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int = 1000) -> DataFrame:
-    """Replace NaN (only NaN; NULL stays) by the column's approximate median."""
+def impute_nan(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int | None = 1000) -> DataFrame:
+    """Replace NaN (only NaN; NULL stays) by the column's median.
+
+    The median is approximate within ``accuracy``, or exact for None; then a column
+    without any present value keeps its NaN.
+    """
     cols = list(columns) if columns is not None else select_by_type(df, "floating")
-    medians = approx_median_values(df, cols, accuracy)
+    if accuracy is None:
+        medians = {c: math.nan if m is None else m for c, (_, m) in exact_median_values(df, cols).items()}
+    else:
+        medians = approx_median_values(df, cols, accuracy)
     return df.withColumns(
         {
             c: F.when(F.isnan(c), F.lit(medians[c]).cast(df.schema[c].dataType)).otherwise(F.col(c))
@@ -225,10 +239,12 @@ def clean(
     min_unique: int = MIN_UNIQUE,
     max_cardinality_pct: float = MAX_CARDINALITY_PCT,
     keep: Sequence[str] = ("Date", "Open_Price", "Close_Price", "Daily_High", "Daily_Low"),
-    accuracy: int = 1000,
+    accuracy: int | None = 1000,
 ) -> DataFrame:
     """The daily job's cleaning: cast Date, drop repeated rows, prune, fill NaN.
 
+    NaN becomes the column's median, approximate within ``accuracy`` or exact for None.
+
     The deduplicated table is stored once in the checkpoint folder, because
     the profile, the medians and the caller all read it.
     """

@@ -130,14 +130,6 @@ def _sketch_input(df: DataFrame, c: str) -> Column:
     return F.when(col.isNotNull(), F.xxhash64(col))
 
 
-def _set_input(df: DataFrame, c: str) -> Column:
-    """The column with -0.0 folded into 0.0, so a set sees them as one value."""
-    col = F.col(c)
-    if isinstance(df.schema[c].dataType, FLOATING):
-        return F.when(col == 0, F.lit(0.0).cast(df.schema[c].dataType)).otherwise(col)
-    return col
-
-
 def distinct_screen(
     df: DataFrame,
     low_band: tuple[float, float] = (10, 40),
@@ -149,8 +141,7 @@ def distinct_screen(
     est_distinct estimates the distinct non-NULL values with one HyperLogLog
     sketch per column (compact object buffers merged map-side, so no values
     are shuffled).  Columns estimated below ``SCREEN_EXACT_BELOW`` are
-    recounted exactly with bounded value sets, which hold at most a few
-    thousand values each.  near_limit flags columns whose count (plus one for
+    recounted exactly, with NaN as one value.  near_limit flags columns whose count (plus one for
     NULL) lies in ``low_band``, or text columns whose count per row in percent
     lies in ``pct_band``: only those need an exact count before pruning.
     """
@@ -165,10 +156,7 @@ def distinct_screen(
     small = [c for i, c in enumerate(cols) if (first[f"__e{i}"] or 0) < SCREEN_EXACT_BELOW]
     exact: dict[str, int] = {}
     if small:
-        # The sketch bounds these sets to a few thousand values per column.
-        counted = df.agg(
-            *[F.size(F.collect_set(_set_input(df, c))).alias(f"__x{i}") for i, c in enumerate(small)]
-        ).first()
+        counted = df.agg(*[F.count_distinct(c).alias(f"__x{i}") for i, c in enumerate(small)]).first()
         exact = {c: counted[f"__x{i}"] for i, c in enumerate(small)}
     out = []
     for i, c in enumerate(cols):

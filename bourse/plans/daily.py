@@ -45,7 +45,7 @@ DEFAULT_AS_OF = dt.date(2025, 1, 1)
 FIRST_ROWS = 1000
 
 
-def enrich_positioned(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def enrich_positioned(df: DataFrame, partition_by: Sequence[str] = (), accuracy: int | None = 1000) -> DataFrame:
     """Clean ``df`` and append the twelve indicators, keeping the series ``position``.
 
     ``partition_by=()`` is the daily job's single series ordered by Date and
@@ -54,7 +54,7 @@ def enrich_positioned(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFr
     in the checkpoint folder, since the RSI, the caller and reports read it.
     """
     keep = list(REQUIRED_COLUMNS) + [c for c in partition_by if c not in REQUIRED_COLUMNS]
-    cleaned = clean(df, keep=keep)
+    cleaned = clean(df, keep=keep, accuracy=accuracy)
     surviving = cleaned.columns
     positioned = number_rows(cleaned, series_order(cleaned, skip=partition_by), partition_by)
     featured = with_series_indicators(with_row_features(positioned), partition_by)
@@ -73,6 +73,11 @@ def enrich_market(spark: SparkSession, root: str) -> DataFrame:
     return enrich(read_table(spark, root, "market_daily"))
 
 
+def enrich_market_exact(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship enrichment with exact medians, so every value is fixed."""
+    return enrich_positioned(read_table(spark, root, "market_daily"), accuracy=None).drop("position")
+
+
 def enrich_market_by_index(spark: SparkSession, root: str) -> DataFrame:
     """The flagship enrichment with one series per index."""
     return enrich(read_table(spark, root, "market_daily"), ["Stock_Index"])
@@ -202,11 +207,14 @@ def refresh_market(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_O
     return refresh(read_table(spark, root, "market_daily"), output_root(spark, "refresh_market", root), as_of)
 
 
-def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """The audit of the enriched table, read back from its stored Parquet."""
+def quality_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The audit of the enriched table, read back from its stored Parquet and stored with its date."""
     out = output_root(spark, "quality_report", root)
     write_parquet(enrich_market(spark, root), f"{out}/enriched.parquet")
-    return quality_report_of(read_parquet(spark, f"{out}/enriched.parquet"))
+    report = quality_report_of(read_parquet(spark, f"{out}/enriched.parquet"))
+    audit = f"{out}/quality_report/as_of={as_of.isoformat()}"
+    write_parquet(report.withColumn("as_of", F.lit(as_of).cast("date")), audit)
+    return read_parquet(spark, audit).drop("as_of")
 
 
 def _stored_positioned(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -295,8 +303,8 @@ def explore(df: DataFrame) -> DataFrame:
 
 
 def explore_market(spark: SparkSession, root: str) -> DataFrame:
-    """The exploratory flow over the daily feed; writes one ordered CSV."""
-    explored = explore(read_table(spark, root, "market_daily"))
+    """The exploratory flow over the settled history; writes it as ordered CSV."""
+    explored = explore(read_table(spark, root, "market_history"))
     out = output_root(spark, "explore_market", root)
     # Range-partitioned on file position, so the part files hold consecutive rows.
     write_csv(explored.drop(FILE_POSITION), f"{out}/explored_csv")
@@ -305,6 +313,6 @@ def explore_market(spark: SparkSession, root: str) -> DataFrame:
 
 def explore_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Correlations of every numeric column of the explored table."""
-    explored = explore(read_table(spark, root, "market_daily")).drop(FILE_POSITION)
+    explored = explore(read_table(spark, root, "market_history")).drop(FILE_POSITION)
     cols = [f.name for f in explored.schema.fields if isinstance(f.dataType, T.DoubleType)]
     return correlation_matrix(explored, cols)

@@ -15,36 +15,7 @@ from bourse.operators.cleaning import FILE_POSITION, rename_by_position, with_fi
 from bourse.plans.daily import enrich
 from bourse.schema import CANONICAL_COLUMNS
 from bourse.session import output_root
-from bourse.sources.io import read_csv, read_table, text_csv_schema, type_feed, write_csv, write_parquet
-
-# The vendor's header, position by position the canonical columns.
-VENDOR_COLUMNS = [
-    "trade_date",
-    "index_name",
-    "px_open_usd",
-    "px_close_usd",
-    "px_high_usd",
-    "px_low_usd",
-    "volume_shares",
-    "gdp_growth",
-    "cpi_inflation",
-    "jobless_rate",
-    "policy_rate",
-    "cons_confidence_idx",
-    "gov_debt_bn_usd",
-    "corp_profits_bn_usd",
-    "fx_usd_eur",
-    "fx_usd_jpy",
-    "crude_usd_bbl",
-    "gold_usd_oz",
-    "housing_idx_pts",
-    "retail_sales_bn_usd",
-    "insolvency_rate",
-    "ma_deal_count",
-    "vc_funding_bn_usd",
-    "household_spending_bn_usd",
-]
-
+from bourse.sources.io import read_csv, read_table, text_csv_schema, type_feed, with_csv_order, write_csv, write_parquet
 
 def standardize(df: DataFrame, path: str) -> DataFrame:
     """Rename a freshly read export by position and write it as ordered header CSV.
@@ -52,12 +23,13 @@ def standardize(df: DataFrame, path: str) -> DataFrame:
     Fails before writing when the export does not have 24 columns.  Values
     stay text byte for byte.  Rows are range-partitioned on their file
     position, so the part files, read in name order, give the input order.
-    Returns the written CSV read back as text.
+    Returns the written CSV read back as text, in the same order.
     """
     renamed = rename_by_position(df, CANONICAL_COLUMNS)
     ordered = with_file_position(renamed).orderBy(FILE_POSITION).drop(FILE_POSITION)
     write_csv(ordered, path)
-    return read_csv(df.sparkSession, path, text_csv_schema())
+    written = with_csv_order(read_csv(df.sparkSession, path, text_csv_schema()), FILE_POSITION)
+    return written.orderBy(FILE_POSITION).drop(FILE_POSITION)
 
 
 def standardize_export(spark: SparkSession, root: str) -> DataFrame:
@@ -72,9 +44,8 @@ def typed_export(df: DataFrame) -> DataFrame:
 
 
 def load_export_typed(spark: SparkSession, root: str) -> DataFrame:
-    """Read the vendor export with a declared text schema and type it."""
-    raw = read_table(spark, root, "market_export_raw", schema=text_csv_schema(VENDOR_COLUMNS))
-    return typed_export(raw)
+    """The vendor export, whatever its header says, with the canonical column types."""
+    return typed_export(read_table(spark, root, "market_export_raw"))
 
 
 def enrich_export(spark: SparkSession, root: str) -> DataFrame:

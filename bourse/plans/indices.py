@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bourse.functions import daily_volatility, nan_to_null
+from bourse.functions import daily_volatility, iso_datetime_text, nan_to_null
 from bourse.operators.analysis import correlation_matrix, decompose
 from bourse.operators.cleaning import with_date
 from bourse.operators.indicators import (
@@ -159,25 +159,30 @@ def close_quantiles_by_index(spark: SparkSession, root: str) -> DataFrame:
     return quantiles_by_group(daily(spark, root), SERIES, "Close_Price")
 
 
-def monthly_summary(dated: DataFrame) -> DataFrame:
+def monthly_summary(feed: DataFrame) -> DataFrame:
     """Per index and calendar month: days, first and last close, return, range, volume.
 
-    ``dated`` is the feed with Date cast to a day.  First and last follow the
-    series order (Date, then every other column, NULL first); ``min_by`` and
-    ``max_by`` over a struct of that order pick them inside one hash aggregate,
-    so the rows are combined map-side and never sorted or gathered per index.
-    Rows without a Date form one NULL month of their index.
+    Each trading day counts once.  Its close and volume are those of its last
+    snapshot, since volumes add up over the day, and its range spans all of them.
+    Of rows with equal times the largest in the other columns counts, so copies
+    change nothing.  Rows without a usable Date belong to no month and are left out.
     """
-    order = F.struct(*_order_columns(dated))
-    close = nan_to_null("Close_Price")
-    summary = dated.groupBy("Stock_Index", F.trunc("Date", "month").alias("month")).agg(
+    order = F.struct("time", *[c for c in feed.columns if c not in ("Date", *SERIES)])
+    high, low = nan_to_null("Daily_High"), nan_to_null("Daily_Low")
+    snapshots = feed.withColumn("time", iso_datetime_text("Date")).where("time is not null")
+    days = snapshots.groupBy("Stock_Index", F.to_date("time").alias("day")).agg(
+        F.max_by(F.struct(nan_to_null("Close_Price").alias("close"), F.col("Trading_Volume").alias("volume")), order).alias("last"),
+        F.max(high).alias("high"),
+        F.min(low).alias("low"),
+    )
+    summary = days.groupBy("Stock_Index", F.trunc("day", "month").alias("month")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_days"),
-        F.min_by(close, order).alias("first_close"),
-        F.max_by(close, order).alias("last_close"),
-        F.avg(daily_volatility(nan_to_null("Daily_High"), nan_to_null("Daily_Low"))).alias("avg_daily_range"),
-        F.max(nan_to_null("Daily_High")).alias("max_high"),
-        F.min(nan_to_null("Daily_Low")).alias("min_low"),
-        F.sum("Trading_Volume").cast("bigint").alias("total_volume"),
+        F.min_by("last.close", "day").alias("first_close"),
+        F.max_by("last.close", "day").alias("last_close"),
+        F.avg(daily_volatility("high", "low")).alias("avg_daily_range"),
+        F.max("high").alias("max_high"),
+        F.min("low").alias("min_low"),
+        F.sum("last.volume").cast("bigint").alias("total_volume"),
     )
     change = F.try_divide(F.col("last_close") - F.col("first_close"), F.col("first_close"))
     return summary.withColumn("month_return_pct", change * F.lit(100.0)).select(
@@ -194,13 +199,9 @@ def monthly_summary(dated: DataFrame) -> DataFrame:
     )
 
 
-def _order_columns(dated: DataFrame) -> list[str]:
-    return ["Date"] + [c for c in dated.columns if c not in ("Date", *SERIES)]
-
-
 def monthly_index_summary(spark: SparkSession, root: str) -> DataFrame:
     """Monthly bars of every index: first and last close, return, mean range, extremes, volume."""
-    return monthly_summary(with_date(daily(spark, root)))
+    return monthly_summary(daily(spark, root))
 
 
 def series_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -220,11 +221,12 @@ def _no_nan(c: str) -> str:
 # Reference SQL (DuckDB) for the per-index queries.  The Date text becomes a
 # day when it is an ISO date with an optional time; each series is ordered by
 # that day and then every other column, NULL first.
-_DATE_SQL = (
+_TIME_SQL = (
     "CASE WHEN regexp_full_match(trim(\"Date\"), '"
     + r"[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?"
-    + "') THEN try_cast(trim(\"Date\") AS TIMESTAMP)::DATE END"
+    + "') THEN try_cast(trim(\"Date\") AS TIMESTAMP) END"
 )
+_DATE_SQL = f"({_TIME_SQL})::DATE"
 _ORDER_SQL = ", ".join(f"{_q(c)} ASC NULLS FIRST" for c in CANONICAL_COLUMNS if c != "Stock_Index")
 _FEATURES_SQL = f"""WITH d AS (
   SELECT {_DATE_SQL} AS "Date", {", ".join(_q(c) for c in CANONICAL_COLUMNS[1:])} FROM market_daily
@@ -299,22 +301,22 @@ SELECT *, (row_number() OVER (ORDER BY "Date" ASC NULLS FIRST,
   {", ".join(f"{_q(c)} ASC NULLS FIRST" for c in CANONICAL_COLUMNS[1:])}) - 1)::BIGINT AS position FROM d"""
 
 # Monthly bars: first and last close of each index month in series order.
-MONTHLY_INDEX_SUMMARY_SQL = f"""WITH d AS (
-  SELECT {_DATE_SQL} AS "Date", {", ".join(_q(c) for c in CANONICAL_COLUMNS[1:])} FROM market_daily
-), r AS (
-  SELECT *, date_trunc('month', "Date")::DATE AS month,
-    row_number() OVER (PARTITION BY Stock_Index, date_trunc('month', "Date") ORDER BY {_ORDER_SQL}) AS up,
-    row_number() OVER (PARTITION BY Stock_Index, date_trunc('month', "Date") ORDER BY
-      {", ".join(f"{_q(c)} DESC NULLS LAST" for c in CANONICAL_COLUMNS if c != "Stock_Index")}) AS down
-  FROM d
+MONTHLY_INDEX_SUMMARY_SQL = f"""WITH t AS (
+  SELECT * EXCLUDE ("Date"), {_TIME_SQL} AS time FROM market_daily
+), s AS (
+  SELECT *, time::DATE AS day, row_number() OVER (PARTITION BY Stock_Index, time::DATE ORDER BY time DESC,
+      {", ".join(f"{_q(c)} DESC NULLS LAST" for c in CANONICAL_COLUMNS[2:])}) AS latest
+  FROM t WHERE time IS NOT NULL
+), d AS (
+  SELECT Stock_Index, day, max({_no_nan("Close_Price")}) FILTER (WHERE latest = 1) AS close,
+    max(Trading_Volume) FILTER (WHERE latest = 1) AS volume,
+    max({_no_nan("Daily_High")}) AS high, min({_no_nan("Daily_Low")}) AS low
+  FROM s GROUP BY ALL
 ), m AS (
-  SELECT Stock_Index, month, count(*)::BIGINT AS n_days,
-    max({_no_nan("Close_Price")}) FILTER (WHERE up = 1) AS first_close,
-    max({_no_nan("Close_Price")}) FILTER (WHERE down = 1) AS last_close,
-    avg({_no_nan("Daily_High")} - {_no_nan("Daily_Low")}) AS avg_daily_range,
-    max({_no_nan("Daily_High")}) AS max_high, min({_no_nan("Daily_Low")}) AS min_low,
-    sum(Trading_Volume)::BIGINT AS total_volume
-  FROM r GROUP BY Stock_Index, month
+  SELECT Stock_Index, date_trunc('month', day)::DATE AS month, count(*)::BIGINT AS n_days,
+    arg_min_null(close, day) AS first_close, arg_max_null(close, day) AS last_close,
+    avg(high - low) AS avg_daily_range, max(high) AS max_high, min(low) AS min_low, sum(volume)::BIGINT AS total_volume
+  FROM d GROUP BY ALL
 )
 SELECT Stock_Index, month, n_days, first_close, last_close,
   (last_close - first_close) / nullif(first_close, 0) * 100 AS month_return_pct,

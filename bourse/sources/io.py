@@ -11,17 +11,18 @@ from pyspark.sql import types as T
 from bourse.functions import parse_number
 from bourse.schema import CANONICAL_COLUMNS, feed_schema
 
-# CSV options that keep text byte for byte: no trimming on write, NULL as an
-# empty field and the empty string as a quoted empty field.
+# CSV options that keep text byte for byte: no trimming, NULL as an empty field and
+# the empty string as a quoted empty field.
 _CSV_TEXT = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "escape": '"',
     "multiLine": "false",
 }
+# Spark reads a quoted empty field as NULL too unless it stands for a text of its own.
+_EMPTY = "\x01empty\x01"
 
 
 def table_path(root: str, name: str) -> str:
@@ -50,10 +51,9 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read header CSV; a schema skips type inference, else types are inferred."""
-    reader = spark.read.options(**_CSV_TEXT)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "true").csv(path)
+    reader = spark.read.options(**_CSV_TEXT, emptyValue=_EMPTY)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    return reader.csv(path).replace(_EMPTY, "")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -61,18 +61,6 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_CSV_TEXT).csv(path)
 
 
-def write_ordered_csv(df: DataFrame, path: str, order_by: Sequence[str | Column], single_file: bool = False) -> None:
-    """Write header CSV whose rows, read part by part in name order, follow ``order_by``.
-
-    The rows are range-partitioned on the order, so part files hold
-    consecutive ranges and no task sees more than its range.  ``order_by``
-    columns are written too unless the caller drops them after sorting.
-    ``single_file=True`` writes one file through one task, for small outputs.
-    """
-    ordered = df.repartition(1).sortWithinPartitions(*order_by) if single_file else df.orderBy(*order_by)
-    write_csv(ordered, path)
-
-
 def text_csv_schema(names: Sequence[str] = CANONICAL_COLUMNS) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in names])
 
