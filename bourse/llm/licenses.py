@@ -12,6 +12,9 @@ SPELLINGS = {
     "licence": "license",
     "licences": "licenses",
     "licenced": "licensed",
+    "licencing": "licensing",
+    "sublicence": "sublicense",
+    "sublicences": "sublicenses",
     "sub license": "sublicense",
     "non infringement": "noninfringement",
     "favour": "favor",
