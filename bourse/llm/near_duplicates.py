@@ -203,7 +203,8 @@ def near_duplicates(
     classes = stored(
         filled.groupBy(*same).agg(F.min("id").alias("id"), F.first("signature").alias("signature")), "classes"
     )
-    keys = classes.select("id", "signature").mapInArrow(_keys, "key long, id long")
+    # Dealt out by key once, for the aggregate and for the join.
+    keys = classes.select("id", "signature").mapInArrow(_keys, "key long, id long").repartition("key")
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     members = stored(keys.join(shared.select("key", "first"), "key"), "members")
 
