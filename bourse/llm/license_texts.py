@@ -1,4 +1,4 @@
-"""Texts, names and notices of well-known licences, as published."""
+"""Texts, names and notices of well-known licences, as published, and digests of the long texts."""
 
 # Names by which notices call each licence.
 NAMES = {
@@ -94,3 +94,40 @@ Unless required by applicable law or agreed to in writing, software distributed
 an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
 specific language governing permissions and limitations under the License.""",
 }
+
+# SHA-256 and length of the canonical form (see ``bourse.llm.licenses``) of long licence texts: whole, and
+# without what follows the terms.  A change of the canonical form needs new digests.
+DIGESTS = {
+    "Apache-2.0": [
+        ("4a6318c7afd8feed8c4463ea5ae0f2f609d433928a8b17f31104c8e7743de2c5", 9888),
+        ("b93faad605f4e5d56d92cb01789c993887913c893e441b2305b4f880a9cead93", 8871),
+        ("4d82b1bff1ec74deb3a29bbe890a43fcd5d6d11ae4b24b20d2c0ef74a1b12809", 8843),
+    ],
+    # Editions that differ in the address of the Free Software Foundation.
+    "GPL-2.0": [
+        ("efe73660e5476cf0368fc0fc143f624ff9d1b73c4484b14a9969dd20c5786821", 17117),
+        ("e1270b653c300290e7c039142bccb8776f9b5d14e8a05bc4e87dc7d1614a3b34", 14483),
+        ("6d332dc4c3c5293a73c6c9da402f9bbc970b3bb1eb472f577e00580573469808", 14455),
+        ("58f387b55eb95a9c5a6ef16e9064e1bfa9420a69181c677ee6eddf6ed1397cfd", 17107),
+        ("b1abfb46077acd6c0450274e16fe4cb4610ec546c090c5977a069c5f74340774", 14478),
+        ("78e9c9f811bd1ba04ed6d619d3e51a759305d2f124cee9defa3535ba4a24bd25", 14450),
+        ("aa997bc1c3422ccdc7ccabdc6f9aaa9ce2ebeed7be208887d2b13ff901326c75", 17085),
+        ("c2eea7a9d82a254e540a96d8107801d93d00bcef2742a78b7e8e8d0c0efcbd1c", 14456),
+        ("031ce0347a7bfaa9fea9fb34dc0def0f70d366e9b6aeab50cf9537178d0d9d50", 14428),
+    ],
+    "GPL-3.0": [
+        ("a8cd54d6683aa630f0b8d05d56184ad91dc486756da2df61c94d3e4e8d5ecb68", 33409),
+        ("ac6b52d57c0104e687039148f7b8e370e04c9bb5705bb786f8ef814eb65e8636", 30968),
+        ("092a7f3b82e6c22949b46388bca99e725b6e756f1c2b1e3f575447fbd44b6191", 30940),
+    ],
+    "LGPL-3.0": [("aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be", 7104)],
+    "MPL-2.0": [
+        ("4544af666fc42fe3ea03e86d5db9fef4f4c41c50c15f04550119fdb67822747b", 14354),
+        ("075fcdf87448c49dbad8c5f7963f0eb6907a3d8eae1b431ba2988508499ec0de", 13661),
+    ],
+    "CC0-1.0": [("cccf7894e1b9f4ba9f97728bf0c5baf9e07bc2ac93da7a51556451b1fb2b868e", 6691)],
+    "CC-BY-SA-4.0": [
+        ("6fd32d7fe30fa66c101714769c97e3e375bdf90cc19532508e2dfb4d98a92a9d", 17455),
+        ("c44155d183c7aea6e4ce8984e20af09e5faf19f5a9f4796e08a6a3658aeac685", 13749),
+    ],
+}

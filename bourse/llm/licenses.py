@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.llm.license_texts import NAMES, NOTICES, TEXTS
+from bourse.llm.license_texts import DIGESTS, NAMES, NOTICES, TEXTS
 
 # Equivalent spellings, applied in this order to lower-case words.
 SPELLINGS = {
@@ -57,11 +57,14 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     known += [(license, notice.format(name)) for license, names in NAMES.items() for name in names for notice in NOTICES]
     rows = F.array(*[F.struct(F.lit(a).alias("license"), F.lit(b).alias("text")) for a, b in known])
     canonical = _spelled(F.concat_ws(" ", _lines(F.col("row.text"))))
+    long = [(digest, license, n) for license, digests in DIGESTS.items() for digest, n in digests]
+    long_rows = F.array(*[F.struct(F.lit(d).alias("digest"), F.lit(a).alias("license"), F.lit(n).alias("n_chars")) for d, a, n in long])
     return (
         spark.range(1)
         .select(F.explode(rows).alias("row"))
         .select("row.license", canonical.alias("text"))
         .select(F.sha2("text", 256).alias("digest"), "license", F.length("text").alias("n_chars"))
+        .union(spark.range(1).select(F.inline(long_rows)))
         .groupBy("digest")
         .agg(F.min("license").alias("license"), F.max("n_chars").alias("n_chars"))
     )

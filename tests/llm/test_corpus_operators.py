@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -25,6 +26,7 @@ from bourse.llm.quality import fit_quality, score_quality
 from bourse.llm.repeated_lines import remove_repeated_lines
 from bourse.llm.secrets import find_secrets, labelled_credentials
 
+COMMON_LICENSES = Path("/usr/share/common-licenses")
 SCHEMA = "doc_id long, text string, id string, size int"
 
 
@@ -75,6 +77,15 @@ def test_whole_licence_texts_match_in_other_spellings(spark):
     assert {r.doc_id: r.license for r in found} == {0: "MIT", 1: None, 2: None}
 
 
+@pytest.mark.skipif(not COMMON_LICENSES.is_dir(), reason="needs the licence texts of a Debian system")
+def test_long_licence_texts_match(spark):
+    files = {"GPL-3": "GPL-3.0", "GPL-2": "GPL-2.0", "LGPL-3": "LGPL-3.0", "Apache-2.0": "Apache-2.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    texts = [(COMMON_LICENSES / name).read_text() for name in files]
+    terms = texts[0][: texts[0].index("END OF TERMS")]
+    found = scan_licenses(docs(spark, [*texts, terms.upper(), texts[0][:-300]])).collect()
+    assert {r.doc_id: r.license for r in found} == dict(enumerate([*files.values(), "GPL-3.0", None]))
+
+
 def test_altered_benchmark_items_are_found(spark):
     draw = random.Random(2)
     items = [words(draw, 30) for _ in range(40)]
