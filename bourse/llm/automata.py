@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections import deque
+from collections.abc import Iterator
+from os.path import commonprefix
 
 
 class Automaton:
@@ -43,6 +45,8 @@ class Automaton:
             {ch: (to, log(self._flow[s][ch], s)) for ch, to in moves.items()} for s, moves in enumerate(self._moves)
         ]
         self.unseen = math.log(floor)
+        # All examples begin with this.
+        self.head = commonprefix(examples)
         # Examples score at least this much for each character.
         self.least = min((self.score(text) for text in examples), default=0.0)
 
@@ -109,3 +113,23 @@ class Automaton:
             if total < room:
                 return -math.inf
         return total / max(1, len(text))
+
+    def beginnings(self, text: str, start: int, stop: int, least: float) -> Iterator[int]:
+        """Ends of all beginnings of ``text[start:stop]`` that score ``least`` or more.
+
+        A mark that was never seen in its place ends the search; letters and digits only lower the score.
+        """
+        state, total, room = 0, 0.0, least * (stop - start)
+        for at in range(start, stop):
+            step = self.steps[state].get(text[at])
+            if step is None:
+                if not text[at].isalnum():
+                    return
+                total += self.unseen
+            else:
+                state, gain = step
+                total += gain
+            if total < room:
+                return
+            if total >= least * (at + 1 - start):
+                yield at + 1

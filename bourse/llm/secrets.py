@@ -23,7 +23,10 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 BASE = ["assign", "access", "hex"]
 _WORDS = ("passw", "secret", "token", "api")
 # What a credential of an inferred format may consist of.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{20,}")
+LEAST = 20
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_.=-]{{{LEAST},}}")
+# Where a credential may begin within such a run: after a separator or an escaped character of a URL.
+_PART = re.compile(r"(?<=[+/_.=-])(?=[A-Za-z0-9])|(?<=%[0-9A-Fa-f]{2})")
 EXAMPLES = 120
 
 _HEX_DIGITS = "0123456789abcdef"
@@ -64,18 +67,41 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def _part_spans(text: str, start: int, stop: int, formats: list[Automaton]) -> Iterator[tuple[int, int, int]]:
+    """(start, format, end) of the parts of a run that a format explains, from left to right."""
+    free = start
+    for at in [start, *(m.start() for m in _PART.finditer(text, start + 1, stop))]:
+        if at < free or stop - at < LEAST:
+            continue
+        ends = [
+            (max((e for e in f.beginnings(text, at, stop, f.least - 0.2) if e == stop or not text[e].isalnum()), default=0), -i)
+            for i, f in enumerate(formats)
+            if text.startswith(f.head, at)
+        ]
+        end, i = max(ends, default=(0, 0))
+        if end - at >= LEAST:
+            free = end
+            yield at, -i, end
+
+
 def format_spans(text: str, formats: list[Automaton], taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
-    """Spans of candidates that a format explains as well as its own examples, outside ``taken``."""
+    """Spans of candidates that a format explains as well as its own examples, outside ``taken``.
+
+    A candidate is a whole run of characters or, as in URLs and ``NAME=value`` lines, a part of one.
+    """
     for m in CANDIDATE.finditer(text):
         value = m[0].rstrip(".=-/")
-        end = m.start() + len(value)
-        # Words of one case, though long, are no candidates.
-        if value[1:].islower() or value.isupper() or any(a < end and m.start() < b for a, _, b in taken):
-            continue
-        scores = [(f.score(value, f.least - 0.2), -i) for i, f in enumerate(formats)]
-        best, i = max(scores)
-        if best > float("-inf"):
-            yield m.start(), len(BASE) - i, end
+        start, end = m.start(), m.start() + len(value)
+        best, i = max((f.score(value, f.least - 0.2), -i) for i, f in enumerate(formats))
+        whole = [(start, -i, end)] if best > float("-inf") else []
+        if whole and value.startswith(formats[-i].head):
+            found = whole
+        else:
+            found = list(_part_spans(text, start, end, formats)) or whole
+        for a, i, b in found:
+            # Words of one case, though long, are no credentials.
+            if not (text[a + 1 : b].islower() or text[a:b].isupper() or any(x < b and a < y for x, _, y in taken)):
+                yield a, len(BASE) + i, b
 
 
 def find_secrets(

@@ -256,6 +256,15 @@ def test_secrets_by_pattern_and_by_format(spark):
     assert [found[n + i].spans for i in range(4)] == ["assign:0:21", "hex:3:35", "access:0:20", ""]
 
 
+def test_secrets_within_urls_and_assignments(spark):
+    fresh = {label: examples[0] for label, examples in labelled_credentials(1, seed=97).items()}
+    frames = ["see https://example.com/a/b?key={}&x=1", "GITHUB_PAT={}", "STRIPE={}\n", "https://example.com/hooks/{}/send", "a?to=%2Fb%3D{}"]
+    cases = [(label, value, frame) for label, value in fresh.items() for frame in frames]
+    found = {r.doc_id: r.spans for r in find_secrets(docs(spark, [frame.format(value) for _, value, frame in cases])).collect()}
+    at = [frame.index("{}") for _, _, frame in cases]
+    assert [found[i] for i in range(len(cases))] == [f"{c[0]}:{a}:{a + len(c[1])}" for c, a in zip(cases, at)]
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     card = "411111111111111"
     card += luhn_digit(card)
