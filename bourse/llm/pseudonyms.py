@@ -30,12 +30,18 @@ _EMAIL = re.compile(r"(?P<email>[\w.%+-]+)@(?=[\w-]+(?:\.[\w-]+)+)")
 _NUMBERS = re.compile(
     r"(?<![\w.])(?:"
     r"(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)"
-    r"|(?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?!\d)"
-    r"|(?P<card>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{13,19})(?!\d)"
-    r"|(?P<number>\+?\(?\d(?:[ ()/-]{0,2}\d){6,18})(?!\d)"
+    r"|(?P<date>\d{4}(?P<a>[-./])\d\d?(?P=a)\d\d?(?!(?P=a)?\d)|\d\d?(?P<b>[-./])\d\d?(?P=b)\d{4}(?!(?P=b)?\d))"
+    r"|(?P<card>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|(?:\d{4}\.){3}\d{1,7}|\d{13,19})(?!\d)"
+    # A single dot is a decimal point; dots part a number only after a country or area code, or in several places.
+    r"|(?P<number>(?:\+\d|\(\d{1,5}\)(?=[ ./-]{0,2}\d))(?:(?:[ ()/-]{0,2}|\.)\d){4,18}"
+    r"|(?=(?:\.?\d){7,19}(?!\.?\d))\d+(?:\.\d{2,}){2,}"
+    r"|\+?\(?\d(?:[ ()/-]{0,2}\d){6,18})(?!\d)"
     r")(?![^\W_])"
 )
 _DIGIT = re.compile(r"\d")
+_DIGITS = re.compile(r"\d+")
+# Fewest and most digits of a phone or similar number.
+_FEWEST, _MOST = 7, 19
 
 
 def luhn_digit(digits: str) -> str:
@@ -44,6 +50,32 @@ def luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def _read_date(text: str) -> tuple[tuple, int | None]:
+    """The form of a date in digits, and its place in the range of days, or None if it is not a real date there.
+
+    The form is the order of year, month and day, and the width of each, with leading zeros where widths differ.
+    """
+    parts = _DIGITS.findall(text)
+    widths = tuple(map(len, parts))
+    zeros = tuple(p[0] == "0" for p in parts) if 1 in widths else ()
+    for order in ("ymd",) if widths[0] == 4 else ("dmy", "mdy"):
+        values = dict(zip(order, map(int, parts)))
+        try:
+            day = dt.date(values["y"], values["m"], values["d"]).toordinal() - _FIRST_DAY
+        except ValueError:
+            continue
+        return (order, widths, zeros), day if 0 <= day < _DAYS else None
+    return ("", widths, zeros), None
+
+
+def _write_date(text: str, form: tuple, day: dt.date) -> str:
+    """Put another day in the place of a date."""
+    order, widths, _ = form
+    values = {"y": day.year, "m": day.month, "d": day.day}
+    fresh = iter([f"{values[part]:0{width}d}" for part, width in zip(order, widths)])
+    return _DIGITS.sub(lambda _: next(fresh), text)
+
+
 class Pseudonyms:
     """A keyed permutation of the values of each format."""
 
@@ -97,18 +129,16 @@ class Pseudonyms:
         return ".".join(map(str, value.to_bytes(4, "big")))
 
     def date(self, text: str) -> str | None:
-        year_first = text[4] == "-"
-        pattern = "%Y-%m-%d" if year_first else f"%d{text[2]}%m{text[5]}%Y"
-        try:
-            day = dt.datetime.strptime(text, pattern).toordinal() - _FIRST_DAY
-        except ValueError:
-            return None
-        if not 0 <= day < _DAYS:
+        """A date of the same form; one that is no date with the day first is read with the month first."""
+        form, day = _read_date(text)
+        if day is None:
             return None
-        while True:  # walk on until the value is a day of the range again
+        while True:  # walk on until the value is a day of the range, and written in the same form, again
             day = self.permute("date", day, 271, 271)
             if day < _DAYS:
-                return dt.date.fromordinal(day + _FIRST_DAY).strftime(pattern)
+                fresh = _write_date(text, form, dt.date.fromordinal(day + _FIRST_DAY))
+                if _read_date(fresh) == (form, day):
+                    return fresh
 
     def card(self, text: str) -> str:
         """Valid card numbers map to valid ones, and other long numbers to others."""
@@ -121,9 +151,11 @@ class Pseudonyms:
             if luhn_digit(digits[:-1]) != digits[-1]:
                 return self._digits(text, digits)
 
-    def number(self, text: str) -> str:
+    def number(self, text: str) -> str | None:
         """Phone and similar numbers; a country code stays."""
-        code = re.match(r"\+\d{1,3}(?=[ (/-])", text)
+        if not _FEWEST <= len(_DIGIT.findall(text)) <= _MOST:
+            return None
+        code = re.match(r"\+\d{1,3}(?=[ (./-])", text)
         head = code[0] if code else ""
         digits = "".join(_DIGIT.findall(text[len(head) :]))
         return head + self._digits(text[len(head) :], self.characters("number", digits))
@@ -133,11 +165,17 @@ class Pseudonyms:
         counts = [0] * len(KINDS)
 
         def swap(m: re.Match) -> str:
-            fresh = getattr(self, m.lastgroup)(m[m.lastgroup])
+            kind = m.lastgroup
+            read = getattr(self, kind)
+            fresh = read(m[kind])
+            if fresh is None and kind in ("ip", "date"):  # the form of one, but not a real one
+                kind, fresh = "number", self.number(m[kind])
+                while fresh is not None and read(fresh) is not None:
+                    fresh = self.number(fresh)
             if fresh is None:
                 return m[0]
-            counts[KINDS.index(m.lastgroup)] += 1
-            return fresh + m[0][len(m[m.lastgroup]) :]
+            counts[KINDS.index(kind)] += 1
+            return fresh
 
         if _DIGIT.search(text):
             text = _NUMBERS.sub(swap, text)
@@ -150,8 +188,9 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     """Replace personal data in every text by pseudonyms of the same format.
 
     Covered are the local parts of e-mail addresses, IPv4 addresses with valid
-    parts, real dates from 1900 to 2099, card numbers (valid ones stay valid) and
-    other numbers of 7 to 19 digits such as phone numbers.  Equal values get equal
+    parts, real dates from 1900 to 2099 in digits (year, day or month first), card
+    numbers (valid ones stay valid) and other numbers of 7 to 19 digits such as phone
+    numbers, but no decimal fractions.  Equal values get equal
     pseudonyms in all documents under one ``key``, and different values of one
     format different ones.  Returns the id, ``text`` and a count for each of
     ``KINDS``.  A missing text stays missing and has no counts above zero.

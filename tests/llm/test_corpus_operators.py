@@ -21,7 +21,7 @@ from bourse.llm.licenses import scan_licenses
 from bourse.llm.license_texts import TEXTS
 from bourse.llm.main_text import extract_main_text
 from bourse.llm.packing import balance, pack_documents, tokenizer_file, word_tokens
-from bourse.llm.pseudonyms import luhn_digit, pseudonymise
+from bourse.llm.pseudonyms import Pseudonyms, luhn_digit, pseudonymise
 from bourse.llm.quality import fit_quality, score_quality
 from bourse.llm.repeated_lines import remove_repeated_lines
 from bourse.llm.secrets import find_secrets, labelled_credentials
@@ -274,3 +274,23 @@ def test_pseudonyms_keep_formats_and_links(spark):
     fresh = one.text.split("card ")[1].split(",")[0]
     assert fresh != card and luhn_digit(fresh[:-1]) == fresh[-1] and fresh in two.text
     assert one.text.split()[1].rstrip(",") in two.text and card not in one.text and "ann.b" not in one.text
+
+
+def test_pseudonyms_of_dates_and_numbers_in_other_forms(spark):
+    dates = ["12/31/1985", "1/5/1985", "5/31/1985", "31.5.1985", "1985-1-5", "1985/12/31", "31-12-1985"]
+    phones = ["555.123.4567", "06.12.34.56.78", "+1.555.123.4567", "(555) 123.4567", "030.123.456.789"]
+    same = ["3.14159265", "0.25 0.50 0.75", "1.2.10", "52.520008"]
+    found = {r.doc_id: r for r in pseudonymise(docs(spark, [f"on {v}, so" for v in dates + phones + same]), "key").collect()}
+    for i, value in enumerate(dates + phones + same):
+        row = found[i]
+        fresh = row.text[3:-4]
+        assert [c.isdigit() for c in fresh] == [c.isdigit() for c in value]
+        assert (row.n_dates, row.n_numbers) == (int(value in dates), int(value in phones)), value
+        assert (fresh == value) == (value in same)
+
+
+def test_pseudonyms_of_dates_differ():
+    names = Pseudonyms("key")
+    dates = [f"{a}/{b}/{year}" for year in range(1980, 1990) for a in range(1, 32) for b in range(1, 32) if min(a, b) <= 12]
+    fresh = [new for new in map(names.date, dates) if new]
+    assert len(set(fresh)) == len(fresh) > 5000
