@@ -3,9 +3,11 @@
 Passages become TF-IDF vectors over hashed terms, weighed by their frequency in
 all documents.  A randomised singular value decomposition of the benchmark's
 passages, computed on Spark, gives a latent space in which every window of every
-document is compared with the benchmark items by cosine.  Candidates are then
-checked word by word: by their longest common subsequence with the item and by
-the item's rare words, which stand for its answer.
+document is compared with the benchmark items by cosine.  Short or much altered
+items have a low cosine in any window, so windows that hold enough of an item's
+rare words in their places are candidates too.  Candidates are then checked word by
+word: by their longest common subsequence with the item and by the item's rare
+words, which stand for its answer.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ COSINE = 0.4
 # Shares of an item's words, in order, and of its rare words that a match must have.
 COMMON = 0.6
 ANSWER = 0.5
+# By so many words an item may have grown before one of its rare words.
+GROWTH = 8
+MARK_BITS = 20
 # Benchmark items are searched for in blocks of this size.
 BLOCK_ITEMS = 20_000
 
@@ -126,13 +131,16 @@ class Items:
 
     A latent vector is scaled so that its product with that of a window of unit
     length estimates the cosine of the full TF-IDF vectors, however much of the item
-    the latent space covers.
+    the latent space covers.  ``places`` has the hash, item and offset of every rare
+    word, by hash, and ``marks`` tells by a hash's first bits whether it may be one.
     """
 
     ids: list
     words: list[np.ndarray]
     rare: list[list[int]]
     by_steps: dict[int, tuple[np.ndarray, np.ndarray]]
+    places: tuple[np.ndarray, np.ndarray, np.ndarray]
+    marks: np.ndarray
 
     @classmethod
     def of(cls, rows: list[tuple[object, str | None]], space: np.ndarray, weights: np.ndarray) -> Items:
@@ -153,7 +161,31 @@ class Items:
         by = {
             n: (np.flatnonzero(np.array(steps) == n), np.array(vectors)[np.array(steps) == n]) for n in sorted(set(steps))
         }
-        return cls(ids, each, rare, by)
+        found = [np.flatnonzero(np.isin(w, np.array(r, dtype=np.uint64))) for w, r in zip(each, rare)]
+        hashes = np.concatenate([np.zeros(0, dtype=np.uint64), *[w[f] for w, f in zip(each, found)]])
+        order = np.argsort(hashes, kind="stable")
+        item = np.repeat(np.arange(len(each)), [len(f) for f in found])
+        offset = np.concatenate([np.zeros(0, dtype=np.int64), *found])
+        marks = np.zeros(1 << MARK_BITS, dtype=bool)
+        marks[hashes >> np.uint64(64 - MARK_BITS)] = True
+        return cls(ids, each, rare, by, (hashes[order], item[order], offset[order]), marks)
+
+    def by_rare_words(self, words: Words, first_step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(step, item) of the windows that hold enough rare words of an item where they would stand in it."""
+        hashes, items, offsets = self.places
+        at = np.flatnonzero(self.marks[words.hashes >> np.uint64(64 - MARK_BITS)])
+        low, high = (np.searchsorted(hashes, words.hashes[at], side) for side in ("left", "right"))
+        n = high - low
+        place = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+        at = np.repeat(at, n)
+        text = np.searchsorted(words.first, at, side="right") - 1
+        begin = np.maximum(at - words.first[text] - offsets[place] - GROWTH, 0)
+        steps = int(first_step[-1]) + 2
+        cells, votes = np.unique(items[place] * steps + first_step[text] + begin // STEP, return_counts=True)
+        following = np.append(np.where(np.diff(cells) == 1, votes[1:], 0), 0)[: len(cells)]
+        item = cells // steps
+        enough = votes + following >= ANSWER * np.array([len(r) for r in self.rare] or [0])[item]
+        return cells[enough] % steps, item[enough]
 
 
 def _matches(words: Words, space: np.ndarray, weights: np.ndarray, items: Items) -> Iterator[tuple[int, int, float, float]]:
@@ -175,6 +207,20 @@ def _matches(words: Words, space: np.ndarray, weights: np.ndarray, items: Items)
     np.cumsum((weights[terms] ** 2).sum(axis=1), out=lengths[1:])
     text_end = np.searchsorted(owner, owner, side="right")
     best: dict[tuple[int, int], tuple[float, float]] = {}
+
+    def check(at: int, item: int, steps: int, cosine: float) -> None:
+        a, b = starts[at], words.first[owner[at] + 1]
+        found = words.hashes[a : min(b, a + (steps + 1) * STEP)]
+        wanted = items.words[item]
+        seen, rare = set(found.tolist()), items.rare[item]
+        if sum(word in seen for word in rare) < ANSWER * len(rare):
+            return
+        share = common_words(wanted, found) / len(wanted)
+        if share >= COMMON:
+            key = (int(owner[at]), item)
+            best[key] = max(best.get(key, (0.0, 0.0)), (share, cosine))
+
+    near, near_items = items.by_rare_words(words, np.append(0, np.cumsum(counts)))
     for steps, (index, vectors) in items.by_steps.items():
         end = np.minimum(np.arange(len(starts)) + steps, text_end)
         windows = (sums[end] - sums[:-1]).astype(np.float32)
@@ -182,18 +228,10 @@ def _matches(words: Words, space: np.ndarray, weights: np.ndarray, items: Items)
         for low in range(0, len(windows), 8192):
             cosines = windows[low : low + 8192] @ vectors.T
             for window, i in zip(*np.nonzero(cosines >= COSINE)):
-                item, at = int(index[i]), low + int(window)
-                cosine = float(cosines[window, i])
-                a, b = starts[at], words.first[owner[at] + 1]
-                found = words.hashes[a : min(b, a + (steps + 1) * STEP)]
-                wanted = items.words[item]
-                seen, rare = set(found.tolist()), items.rare[item]
-                if sum(word in seen for word in rare) < ANSWER * len(rare):
-                    continue
-                share = common_words(wanted, found) / len(wanted)
-                if share >= COMMON:
-                    key = (int(owner[at]), item)
-                    best[key] = max(best.get(key, (0.0, 0.0)), (share, cosine))
+                check(low + int(window), int(index[i]), steps, float(cosines[window, i]))
+        own = np.isin(near_items, index)
+        for at, item in zip(near[own].tolist(), near_items[own].tolist()):
+            check(at, item, steps, float(windows[at] @ vectors[np.searchsorted(index, item)]))
     for (text, item), (share, cosine) in best.items():
         yield text, item, cosine, share
 

@@ -100,6 +100,23 @@ def test_altered_benchmark_items_are_found(spark):
     assert found <= {(i, i) for i in range(40)} and len(found) >= 38
 
 
+def test_short_and_much_altered_benchmark_items_are_found(spark):
+    draw = random.Random(12)
+    common = words(draw, 30, "xyz").split()  # in every text, so never an item's rare words
+    items = [words(draw, n) for n in (5, 6, 8, 10) for _ in range(25)]
+    items += [" ".join(f"{draw.choice(common)} {draw.choice(common)} {words(draw, 1)}" for _ in range(8)) for _ in range(50)]
+    texts = []
+    for item in items:
+        changed = item.split()
+        if len(changed) == 24:
+            for at in draw.sample([i for i in range(24) if i % 3 < 2], 8):
+                changed[at] = words(draw, 1)
+        texts.append(f"{words(draw, draw.randint(60, 90))} {' '.join(changed)} {words(draw, 50)} {' '.join(common)}")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_benchmark_passages(docs(spark, texts), benchmark).collect()}
+    assert {(i, i) for i in range(len(items))} <= found
+
+
 def test_common_words_is_the_longest_common_subsequence():
     draw = np.random.default_rng(1)
     for _ in range(50):
