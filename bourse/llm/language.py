@@ -15,7 +15,7 @@ from bourse.llm.words import groups
 
 # Texts are read in pieces of this many bytes; every byte gets a label.
 PIECE = 64
-# The network is fitted on about this many documents of each language, and on
+# The network is fitted on at most this many distinct documents of each language, and on
 # at most this many pieces of each, spread evenly over the text.
 DOCUMENTS_PER_LANGUAGE = 400
 PIECES_PER_DOCUMENT = 8
@@ -173,18 +173,26 @@ def cut_pieces(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def labelled_pieces(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", by: Column | None = None) -> tuple[np.ndarray, list[str]]:
-    """Pieces of about ``DOCUMENTS_PER_LANGUAGE`` documents of each language.
+    """Pieces of up to ``DOCUMENTS_PER_LANGUAGE`` distinct documents of each language.
 
-    A hash of ``by`` (the text by default) chooses the documents, so the sample
-    does not depend on the row order.
+    The documents with the lowest hashes of ``by`` (the text by default) are chosen,
+    so the sample does not depend on the row order.  Documents equal in ``by`` count
+    as one.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), (by if by is not None else F.col(text_col)).alias("by"))
-    rows = rows.where("text is not null and lang is not null")
-    counts = dict(rows.groupBy("lang").count().collect())
+    rows = rows.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("by").alias("draw"))
+    distinct = rows.select("lang", "draw").distinct()
+    counts = dict(distinct.groupBy("lang").count().collect())
     if not counts:
         return np.zeros((0, PIECE), dtype=np.uint8), []
-    share = F.create_map(*[F.lit(x) for k, n in sorted(counts.items()) for x in (k, min(1.0, DOCUMENTS_PER_LANGUAGE / n))])
-    draw = F.pmod(F.xxhash64("by"), F.lit(1_000_000)) / 1_000_000
+    # Twice the share that is wanted holds the lowest hashes of every language.
+    limits = {k: min(2**63 - 1, int(2 * DOCUMENTS_PER_LANGUAGE / n * 2**64) - 2**63) for k, n in counts.items()}
+    by_lang = lambda values: F.create_map(*[F.lit(x).cast(kind) for k, n in sorted(values.items()) for x, kind in ((k, "string"), (n, "long"))])
+    lowest: dict[str, list[int]] = {}
+    for lang, draw in distinct.where(F.col("draw") <= by_lang(limits)[F.col("lang")]).collect():
+        lowest.setdefault(lang, []).append(draw)
+    last = by_lang({k: sorted(draws)[:DOCUMENTS_PER_LANGUAGE][-1] for k, draws in lowest.items()})
+    chosen = rows.where(F.col("draw") <= last[F.col("lang")]).groupBy("lang", "draw").agg(F.min("text").alias("text"))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in groups(batches, "text"):
@@ -197,7 +205,7 @@ def labelled_pieces(docs: DataFrame, text_col: str = "text", lang_col: str = "la
                     out.append(pieces[i].tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(out, pa.binary())], names=["lang", "piece"])
 
-    got = rows.where(draw < share[F.col("lang")]).select("text", "lang").mapInArrow(task, "lang string, piece binary").collect()
+    got = chosen.select("text", "lang").mapInArrow(task, "lang string, piece binary").collect()
     got = sorted((bytes(r.piece), r.lang) for r in got)
     return np.frombuffer(b"".join(p for p, _ in got), dtype=np.uint8).reshape(-1, PIECE), [lang for _, lang in got]
 

@@ -262,6 +262,14 @@ def test_languages_of_held_out_texts(spark):
     assert (mark.lang_pred, mark.score) == ("und", 0.0)
 
 
+def test_copies_do_not_crowd_out_training_texts(spark):
+    copies = spark.range(20_000).selectExpr("'the same text again' as text", "'one' as lang")
+    others = spark.range(3000).selectExpr("concat('text ', id) as text", "if(id < 30, 'one', 'two') as lang")
+    pieces, langs = labelled_pieces(copies.union(others))
+    assert (langs.count("one"), langs.count("two")) == (31, 400)
+    assert len({p.tobytes() for p in pieces}) == 431
+
+
 def test_secrets_by_pattern_and_by_format(spark):
     fresh = {label: examples[0] for label, examples in labelled_credentials(1, seed=99).items()}
     texts = [f"é my key is {value} now" for value in fresh.values()]
