@@ -1,8 +1,8 @@
 """Jobs over the corpus tables: each applies one operator to its whole table.
 
 Every job takes ``(spark, root)``, where ``root`` is a folder holding
-``documents.parquet``, ``pages.parquet``, ``labels.parquet`` and
-``benchmark.parquet``.
+``documents.parquet``, ``pages.parquet``, ``labels.parquet``, ``benchmark.parquet``
+and ``embeddings.parquet``.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bourse.llm import quality_network
 from bourse.llm.decontamination import find_benchmark_passages
 from bourse.llm.language import fit_network, identify_languages, labelled_pieces
 from bourse.llm.licenses import scan_licenses
@@ -20,12 +21,17 @@ from bourse.llm.pseudonyms import pseudonymise
 from bourse.llm.quality import fit_quality, score_quality
 from bourse.llm.repeated_lines import remove_repeated_lines
 from bourse.llm.secrets import find_secrets
+from bourse.llm.vector_codes import compress_vectors
 from bourse.sources.io import read_table
 
 # Documents are dealt into this many folds by a checksum of their id; the
 # languages are learned from all folds but the held-out one.
 FOLDS = 4
 HELD_OUT = 2
+# Quality labels are learned from all of these folds but the first.
+QUALITY_FOLDS = 5
+# Documents with at least this probability of good quality are predicted to be good.
+GOOD = 0.3
 # A deployment passes its own secret key.
 DEFAULT_KEY = "pseudonyms of the sample corpus"
 
@@ -84,3 +90,18 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with personal data replaced by pseudonyms of the same format."""
     return pseudonymise(read_table(spark, root, "documents"), DEFAULT_KEY)
+
+
+def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The probability of good quality of every document, learned from the labels that are not held out."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % QUALITY_FOLDS == 0
+    labels = read_table(spark, root, "labels").where(~held_out)
+    network = quality_network.fit_network(*quality_network.labelled_chunks(docs, labels))
+    scored = quality_network.score_texts(docs, network)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The code of every embedding, how far it is from the vector, and the codebooks' digest."""
+    return compress_vectors(read_table(spark, root, "embeddings"))
