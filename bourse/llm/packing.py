@@ -194,15 +194,15 @@ class Packer:
 
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-    capacity: int = 2048, end_id: int = 1,
+    capacity: int = 2048, end_id: int = 1, with_ids: bool = True,
 ) -> DataFrame:
     """Tokenise documents and pack their ids into sequences of at most ``capacity``.
 
     ``end_id`` follows the ids of each document.  Returns one row per piece: the
     document's id, ``start`` and ``length`` within its ids, ``ids_crc32`` (of the
     ids as little-endian unsigned 32-bit numbers), ``doc_tokens``, ``sequence_id``,
-    ``offset`` within the sequence, and ``ids``.  Every id lies in exactly one
-    piece.  Only the last sequences of a task are shorter, by powers of two.  A
+    ``offset`` within the sequence, and ``ids`` unless ``with_ids`` is false, for those who
+    need only the layout.  Every id lies in exactly one piece.  Only the last sequences of a task are shorter, by powers of two.  A
     missing or empty text has only its end id; repeated rows are packed one by one.
 
     Tasks pack their own rows, so nothing is shuffled.  The file at
@@ -221,7 +221,8 @@ def pack_documents(
             for pieces in sequences:
                 offset = 0
                 for p in pieces:
-                    rows.append((p.doc, p.start, len(p), zlib.crc32(p.ids), p.doc_tokens, sequence, offset, p.ids))
+                    row = p.doc, p.start, len(p), zlib.crc32(p.ids), p.doc_tokens, sequence, offset
+                    rows.append((*row, p.ids) if with_ids else row)
                     offset += len(p)
                 sequence += 1
 
@@ -232,7 +233,7 @@ def pack_documents(
 
         held = 0
         for batch in batches:
-            types = [batch.schema.field("id").type, *[pa.int64()] * 6, pa.binary()]
+            types = [batch.schema.field("id").type, *[pa.int64()] * 6, *[pa.binary()] * with_ids]
             for low in range(0, len(batch), 64):
                 part = batch.slice(low, 64)
                 texts = [t or "" for t in part.column("text").to_pylist()]
@@ -249,11 +250,11 @@ def pack_documents(
         if rows:
             yield flush()
 
-    names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
+    names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * with_ids]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    longs = ", ".join(f"{c} long" for c in names[1:-1])
-    return texts.mapInArrow(task, f"id {kind}, {longs}, ids binary").withColumnRenamed("id", id_col)
+    kinds = ", ".join(f"{c} {'binary' if c == 'ids' else 'long'}" for c in names[1:])
+    return texts.mapInArrow(task, f"id {kind}, {kinds}").withColumnRenamed("id", id_col)
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:

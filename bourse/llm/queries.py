@@ -48,7 +48,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
-    return pack_documents(read_table(spark, root, "documents"), tokenizer_file()).drop("ids")
+    return pack_documents(read_table(spark, root, "documents"), tokenizer_file(), with_ids=False)
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
