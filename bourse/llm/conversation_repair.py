@@ -120,8 +120,8 @@ def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*inserted(CLOSING[last])), schema.types)], schema=schema)
 
 
-def _repairs(turns: DataFrame, id_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
-    """The edits of ``repair_turns`` under fixed names, each conversation in order within one partition."""
+def _planned(turns: DataFrame, id_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
+    """The rows with their faults and planned edits, each conversation in order within one partition."""
     rows = turns.select(
         F.col(id_col).alias("conv"), F.col(turn_col).alias("turn"),
         F.coalesce(role_col, F.lit(" ")).alias("role"), F.coalesce(text_col, F.lit(" ")).alias("text"),
@@ -137,10 +137,7 @@ def _repairs(turns: DataFrame, id_col: str, turn_col: str, role_col: str, text_c
     kind = {f.name: f.dataType.simpleString() for f in rows.schema}
     passed = ", ".join(f"{n} {k}" for n, k in kind.items())
     planned = rows.sortWithinPartitions("conv", *[F.desc(c) for c in order]).mapInArrow(_plan, f"{passed}, edits string")
-    return planned.sortWithinPartitions("conv", *order).mapInArrow(
-        _apply,
-        f"conv {kind['conv']}, step long, edit string, fault string, turn {kind['turn']}, role string, text string, new_role string",
-    )
+    return planned.sortWithinPartitions("conv", *order)
 
 
 def repair_turns(
@@ -159,8 +156,11 @@ def repair_turns(
     conversation.  Texts of any length and conversations of any number of turns stream through; other columns are
     ignored, and an empty table gives an empty result.
     """
-    repairs = _repairs(turns, id_col, turn_col, role_col, text_col)
-    return repairs.toDF(id_col, "step", "edit", "fault", "turn", "role", "text", "new_role")
+    planned = _planned(turns, id_col, turn_col, role_col, text_col)
+    conv, turn = (planned.schema[c].dataType.simpleString() for c in ("conv", "turn"))
+    edits = "step long, edit string, fault string"
+    repairs = planned.mapInArrow(_apply, f"conv {conv}, {edits}, turn {turn}, role string, text string, new_role string")
+    return repairs.withColumnRenamed("conv", id_col)
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,8 +232,8 @@ def summarise_repairs(
     lines of ``role:text``.  Odd rows are treated as in ``repair_turns``.  A digest needs its bytes in order, so
     the edits of a conversation pass one task, as a stream.
     """
-    repairs = _repairs(turns, id_col, turn_col, role_col, text_col)
-    kind = repairs.schema["conv"].dataType.simpleString()
+    planned = _planned(turns, id_col, turn_col, role_col, text_col)
+    kind = planned.schema["conv"].dataType.simpleString()
     counts = ", ".join(f"{c} long" for c in COUNTS)
-    found = repairs.mapInArrow(_summaries, f"conv {kind}, {counts}, audit string, repaired_sha256 string")
+    found = planned.mapInArrow(lambda batches: _summaries(_apply(batches)), f"conv {kind}, {counts}, audit string, repaired_sha256 string")
     return found.withColumnRenamed("conv", id_col)
