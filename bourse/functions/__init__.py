@@ -8,6 +8,7 @@ from bourse.functions.expressions import (
     daily_volatility,
     gain,
     iso_datetime_text,
+    iso_text,
     loss,
     market_regime,
     nan_to_null,
@@ -22,6 +23,7 @@ __all__ = [
     "daily_volatility",
     "gain",
     "iso_datetime_text",
+    "iso_text",
     "loss",
     "market_regime",
     "nan_to_null",

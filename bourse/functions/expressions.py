@@ -6,12 +6,19 @@ code generation.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # An ISO date, optionally followed by a time of day (space or 'T' separator).
 ISO_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
+# Parts of a date format, with their digits, and the time of day that may follow a date.
+_DATE_PARTS = {"yyyy": 4, "MM": 2, "dd": 2}
+_TIME_PATTERN = "( [0-9]{2}:[0-9]{2}:[0-9]{2})?"
+WHITE_SPACE = " \t\n\v\f\r"
 # A plain decimal number with an optional sign.
 PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # An integer written with comma thousands separators, such as 1,234,567.
@@ -34,23 +41,45 @@ def iso_datetime_text(c: Column | str) -> Column:
     Text that is not an ISO date optionally followed by a time of day gives
     NULL, and so does an impossible calendar day such as 2011-02-30.
     """
-    t = F.trim(_col(c))
+    t = F.trim(_col(c), F.lit(WHITE_SPACE))
     return F.when(t.rlike(ISO_DATETIME_PATTERN), t.try_cast(T.TimestampNTZType()))
 
 
+def iso_text(c: Column | str, formats: Sequence[str]) -> Column:
+    """Date text in one of ``formats`` rewritten as YYYY-MM-DD, else NULL.
+
+    A format names the parts ``yyyy``, ``MM`` and ``dd`` with any text between
+    them; the first that fits is taken.  White space around the date is dropped,
+    and a time `` HH:MM:SS`` after it is kept.  Impossible days and times give NULL.
+    """
+    t = F.trim(_col(c), F.lit(WHITE_SPACE))
+    found = []
+    for date_format in formats:
+        pattern = re.escape(date_format)
+        parts = sorted(_DATE_PARTS, key=date_format.index)
+        for part in parts:
+            pattern = pattern.replace(part, f"([0-9]{{{_DATE_PARTS[part]}}})", 1)
+        iso = "-".join(f"${parts.index(part) + 1}" for part in _DATE_PARTS)
+        pattern = f"^{pattern}{_TIME_PATTERN}$"
+        text = F.when(t.rlike(pattern), F.regexp_replace(t, pattern, f"{iso}$4"))
+        found.append(F.when(text.try_cast(T.TimestampNTZType()).isNotNull(), text))
+    return F.coalesce(*found)
+
+
 def as_date(c: Column | str) -> Column:
     """Lenient date cast: the day of ISO date/time text; anything else is NULL."""
     return F.to_date(iso_datetime_text(c))
 
 
-def as_timestamp(c: Column | str) -> Column:
+def as_timestamp(c: Column | str, formats: Sequence[str] | None = None) -> Column:
     """Strict zone-less timestamp parse that keeps the time of day.
 
-    NULL stays NULL; any other text that does not parse raises an error when
-    the expression is evaluated.
+    Reads ISO text, or text in the first fitting one of ``formats`` (see
+    ``iso_text``).  NULL stays NULL; any other text that does not parse raises an
+    error when the expression is evaluated.
     """
     c = _col(c)
-    parsed = iso_datetime_text(c)
+    parsed = iso_datetime_text(c) if formats is None else iso_text(c, formats).cast(T.TimestampNTZType())
     return F.when(
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit("unparsable Date text: "), c)),
@@ -67,7 +96,7 @@ def parse_number(
     separators gives the same number without them (when ``allow_thousands``),
     and anything else gives NULL.
     """
-    t = F.trim(_col(c))
+    t = F.trim(_col(c), F.lit(WHITE_SPACE))
     floating = isinstance(data_type, (T.DoubleType, T.FloatType))
     plain = F.when(t.rlike(PLAIN_DECIMAL_PATTERN), t.try_cast(data_type))
     value = plain

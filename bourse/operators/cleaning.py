@@ -19,7 +19,7 @@ from bourse.operators.profiling import (
     select_by_type,
 )
 from bourse.operators.series import number_rows
-from bourse.session import cut_lineage, join_side_table
+from bourse.session import join_side_table, stored
 from bourse.sources.io import with_csv_order
 
 # Pruning limits of the daily job: fewer than MIN_UNIQUE distinct values, or
@@ -245,9 +245,9 @@ def clean(
 
     NaN becomes the column's median, approximate within ``accuracy`` or exact for None.
 
-    The deduplicated table is stored once in the checkpoint folder, because
-    the profile, the medians and the caller all read it.
+    The deduplicated table is stored once in the shared folder, because the
+    profile, the medians and the caller all read it, each only the columns it needs.
     """
-    deduped = cut_lineage(drop_duplicate_rows(with_date(df)))
+    deduped = stored(drop_duplicate_rows(with_date(df)), "deduplicated")
     pruned = prune_columns(deduped, min_unique, max_cardinality_pct, keep)
     return impute_nan(pruned, floating_columns(pruned), accuracy)

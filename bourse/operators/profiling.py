@@ -8,6 +8,8 @@ row per column, in schema order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,11 +88,18 @@ def _distinct_aggs(df: DataFrame, columns: Sequence[str]) -> list[Column]:
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """(column_name, n_distinct): exact distinct values, NULL counting as one value."""
+    """(column_name, n_distinct): exact distinct values, NULL counting as one value.
+
+    Every column has its own aggregate over a scan of that column alone, so only
+    distinct values are shuffled and no row is copied.
+    """
     cols = list(columns) if columns is not None else df.columns
-    row = df.agg(*_distinct_aggs(df, cols))
-    values = {c: [F.coalesce(F.col(f"__d{i}"), F.lit(0)).cast("bigint").alias("n_distinct")] for i, c in enumerate(cols)}
-    return _long(values, cols, row)
+    parts = []
+    for i, c in enumerate(cols):
+        (count,) = _distinct_aggs(df, [c])
+        n = F.coalesce(F.col("__d0"), F.lit(0)).cast("bigint").alias("n_distinct")
+        parts.append(df.select(c).agg(count).select(F.lit(i).alias("__i"), F.lit(c).alias("column_name"), n))
+    return reduce(DataFrame.unionAll, parts).orderBy("__i").drop("__i")
 
 
 def cardinality_ratios(df: DataFrame) -> DataFrame:
@@ -155,9 +164,9 @@ def distinct_screen(
     rows = first["__rows"]
     small = [c for i, c in enumerate(cols) if (first[f"__e{i}"] or 0) < SCREEN_EXACT_BELOW]
     exact: dict[str, int] = {}
-    if small:
-        counted = df.agg(*[F.count_distinct(c).alias(f"__x{i}") for i, c in enumerate(small)]).first()
-        exact = {c: counted[f"__x{i}"] for i, c in enumerate(small)}
+    if small and rows:
+        nulls = {c: int(first[f"__n{i}"]) for i, c in enumerate(cols)}
+        exact = {c: n - nulls[c] for c, n in distinct_counts(df, small).collect()}
     out = []
     for i, c in enumerate(cols):
         est = int(exact.get(c, first[f"__e{i}"] or 0))
@@ -202,95 +211,101 @@ def approx_median_values(df: DataFrame, columns: Sequence[str], accuracy: int =
     return {r["column_name"]: r["median"] for r in rows}
 
 
-# Exact selection keeps at most this many candidate values per column in one task.
+# Exact selection ranks at most this many values of a column in one task.
 SELECT_MAX_CANDIDATES = 1_000_000
 # Sketch accuracy while narrowing the candidate interval.
 SELECT_ACCURACY = 10_000
 
 
+@dataclass
+class _Search:
+    """The search for the value at one rank of a column, between two values that are not it."""
+
+    column: str
+    rank: int
+    above: int  # values from ``high`` on start at this rank
+    below: int = 0  # values up to ``low`` take the ranks before this one
+    low: float | None = None
+    high: float | None = None
+    value: float | None = None
+
+    @property
+    def inside(self) -> int:
+        return 0 if self.value is not None else self.above - self.below
+
+    def quantiles(self) -> list[float]:
+        """Two quantiles of the values inside, just before and after the wanted rank."""
+        middle, step = (self.rank - self.below + 0.5) / self.inside, 2.0 / SELECT_ACCURACY
+        return [max(0.0, middle - step), min(1.0, middle + step)]
+
+    def learn(self, value: float, less: int, upto: int) -> None:
+        """Take in that ``less`` values are below ``value``, and ``upto`` are not above it."""
+        if less <= self.rank < upto:
+            self.value = value
+        elif upto <= self.rank and upto > self.below:
+            self.low, self.below = value, upto
+        elif less > self.rank and less < self.above:
+            self.high, self.above = value, less
+
+    def holds(self, x: Column) -> Column:
+        inside = x.isNotNull()
+        if self.low is not None:
+            inside = inside & (x > F.lit(self.low))
+        if self.high is not None:
+            inside = inside & (x < F.lit(self.high))
+        return inside
+
+
 def exact_median_values(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[int, float | None]]:
     """Exact medians of the present values (NULL and NaN skipped) by selection.
 
     A holistic median would hold every value of a column in one buffer.
-    Instead, quantile sketches bracket the middle ranks, counts check the
-    bracket, and the sketch is re-run inside the bracket until at most
-    ``SELECT_MAX_CANDIDATES`` values remain; only those are ranked exactly.
-    An even count takes the mean of the two middle values.  Returns
-    ``{column: (n, median)}``.
+    Instead, quantile sketches propose a value on each side of the middle rank.
+    Counts tell whether one of them is the median; if not, both become limits of
+    the search.  So each round drops values, common ones at once, until at most
+    ``SELECT_MAX_CANDIDATES`` are left.  Those are counted by value and ranked by
+    running totals.  An even count takes the mean of the two middle values.
+    Returns ``{column: (n, median)}``.
     """
     cols = list(columns)
     if not cols:
         return {}
     x = {c: nan_to_null(F.col(c).cast("double")) for c in cols}
-    counts = df.agg(*[F.count(x[c]).alias(f"__n{i}") for i, c in enumerate(cols)]).first()
-    n = {c: int(counts[f"__n{i}"]) for i, c in enumerate(cols)}
-    # Bracket [lo, hi] (None = open end) and the number of present values below lo.
-    lo: dict[str, float | None] = {c: None for c in cols}
-    hi: dict[str, float | None] = {c: None for c in cols}
-    below = {c: 0 for c in cols}
-    inside = dict(n)
-    ranks = {c: ((n[c] - 1) // 2, n[c] // 2) for c in cols}
-    for _ in range(8):
-        wide = [c for c in cols if inside[c] > SELECT_MAX_CANDIDATES]
-        if not wide:
-            break
-        step = 2.0 / SELECT_ACCURACY
-        aggs = []
-        for i, c in enumerate(wide):
-            within = _within(x[c], lo[c], hi[c])
-            q_lo = max(0.0, (ranks[c][0] - below[c]) / inside[c] - step)
-            q_hi = min(1.0, (ranks[c][1] - below[c] + 1) / inside[c] + step)
-            aggs.append(
-                F.percentile_approx(F.when(within, x[c]), [q_lo, q_hi], SELECT_ACCURACY).alias(f"__q{i}")
-            )
-        qs = df.agg(*aggs).first()
-        proposal = {c: qs[f"__q{i}"] for i, c in enumerate(wide)}
-        checks = []
-        for i, c in enumerate(wide):
-            p_lo, p_hi = proposal[c]
-            checks.append(F.count_if(x[c] < F.lit(p_lo)).alias(f"__b{i}"))
-            checks.append(F.count_if(x[c] <= F.lit(p_hi)).alias(f"__a{i}"))
-        got = df.agg(*checks).first()
-        for i, c in enumerate(wide):
-            p_lo, p_hi = proposal[c]
-            b, a = int(got[f"__b{i}"]), int(got[f"__a{i}"])
-            if b <= ranks[c][0] and a > ranks[c][1]:
-                lo[c], hi[c], below[c], inside[c] = p_lo, p_hi, b, a - b
-    candidates = None
-    for i, c in enumerate(cols):
-        if n[c] == 0:
-            continue
-        part = df.select(
-            F.lit(i).alias("__i"), x[c].alias("__v")
-        ).where(_within(F.col("__v"), lo[c], hi[c]))
-        candidates = part if candidates is None else candidates.unionByName(part)
-    result: dict[str, tuple[int, float | None]] = {c: (n[c], None) for c in cols}
-    if candidates is None:
-        return result
-    ranked = candidates.withColumn(
-        "__r", F.row_number().over(Window.partitionBy("__i").orderBy("__v")) - 1
-    )
-    wanted = None
-    for i, c in enumerate(cols):
-        if n[c] == 0:
-            continue
-        r0, r1 = ranks[c][0] - below[c], ranks[c][1] - below[c]
-        cond = (F.col("__i") == i) & F.col("__r").isin(r0, r1)
-        wanted = cond if wanted is None else wanted | cond
-    picked = ranked.where(wanted).groupBy("__i").agg(F.avg("__v").alias("__m")).collect()
-    for r in picked:
-        c = cols[r["__i"]]
-        result[c] = (n[c], r["__m"])
-    return result
-
-
-def _within(v: Column, lo: float | None, hi: float | None) -> Column:
-    cond = v.isNotNull()
-    if lo is not None:
-        cond = cond & (v >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (v <= F.lit(hi))
-    return cond
+    counts = df.agg(*[F.count(x[c]) for c in cols]).first()
+    n = dict(zip(cols, counts))
+    searches = [_Search(c, rank, n[c]) for c in cols if n[c] for rank in sorted({(n[c] - 1) // 2, n[c] // 2})]
+    while wide := [s for s in searches if s.inside > SELECT_MAX_CANDIDATES]:
+        proposed = df.agg(
+            *[F.percentile_approx(F.when(s.holds(x[s.column]), x[s.column]), s.quantiles(), SELECT_ACCURACY) for s in wide]
+        ).first()
+        proposals = [(s, value) for s, values in zip(wide, proposed) for value in sorted(set(values))]
+        got = df.agg(*[F.count_if(test) for s, v in proposals for test in (x[s.column] < F.lit(v), x[s.column] <= F.lit(v))]).first()
+        for (s, value), less, upto in zip(proposals, got[::2], got[1::2]):
+            s.learn(value, less, upto)
+
+    # Both middle ranks of a column often share their candidates, which are then counted once.
+    groups: dict[tuple, list[_Search]] = {}
+    for s in searches:
+        if s.value is None:
+            groups.setdefault((s.column, s.low, s.high), []).append(s)
+    if groups:
+        values = [
+            F.when(g[0].holds(x[g[0].column]), F.struct(F.lit(i).alias("i"), x[g[0].column].alias("v")))
+            for i, g in enumerate(groups.values())
+        ]
+        counted = df.select(F.inline(F.array_compact(F.array(*values)))).groupBy("i", "v").agg(F.count("*").alias("n"))
+        upto = F.sum("n").over(Window.partitionBy("i").orderBy("v"))
+        ranked = counted.withColumn("upto", upto)
+        wanted = [
+            (F.col("i") == i) & (F.col("upto") > s.rank - s.below) & (F.col("upto") - F.col("n") <= s.rank - s.below)
+            for i, g in enumerate(groups.values()) for s in g
+        ]
+        found = ranked.where(reduce(Column.__or__, wanted)).collect()
+        for i, g in enumerate(groups.values()):
+            for s in g:
+                s.value = next(r.v for r in found if r.i == i and r.upto - r.n <= s.rank - s.below < r.upto)
+    middle = {c: [s.value for s in searches if s.column == c] for c in cols}
+    return {c: (n[c], sum(v) / len(v) if v else None) for c, v in middle.items()}
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

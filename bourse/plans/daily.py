@@ -304,11 +304,10 @@ def explore(df: DataFrame) -> DataFrame:
 
 def explore_market(spark: SparkSession, root: str) -> DataFrame:
     """The exploratory flow over the settled history; writes it as ordered CSV."""
-    explored = explore(read_table(spark, root, "market_history"))
-    out = output_root(spark, "explore_market", root)
-    # Range-partitioned on file position, so the part files hold consecutive rows.
-    write_csv(explored.drop(FILE_POSITION), f"{out}/explored_csv")
-    return explored.drop(FILE_POSITION)
+    # Stored once in file order, for the CSV and for the caller.
+    explored = cut_lineage(explore(read_table(spark, root, "market_history")).drop(FILE_POSITION))
+    write_csv(explored, f"{output_root(spark, 'explore_market', root)}/explored_csv")
+    return explored
 
 
 def explore_correlations(spark: SparkSession, root: str) -> DataFrame:

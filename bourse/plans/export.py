@@ -15,19 +15,21 @@ from bourse.operators.cleaning import FILE_POSITION, rename_by_position, with_fi
 from bourse.plans.daily import enrich
 from bourse.schema import CANONICAL_COLUMNS
 from bourse.session import output_root
-from bourse.sources.io import read_csv, read_table, text_csv_schema, type_feed, with_csv_order, write_csv, write_parquet
+from bourse.sources.io import read_csv, read_table, text_csv_schema, type_feed, with_csv_order, write_csv, write_parquet, write_single_csv
 
-def standardize(df: DataFrame, path: str) -> DataFrame:
+
+def standardize(df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     """Rename a freshly read export by position and write it as ordered header CSV.
 
     Fails before writing when the export does not have 24 columns.  Values
-    stay text byte for byte.  Rows are range-partitioned on their file
-    position, so the part files, read in name order, give the input order.
+    stay text byte for byte, line breaks included.  Rows are range-partitioned on
+    their file position, so the part files, read in name order, give the input
+    order; ``single_file`` joins them into one file.
     Returns the written CSV read back as text, in the same order.
     """
     renamed = rename_by_position(df, CANONICAL_COLUMNS)
     ordered = with_file_position(renamed).orderBy(FILE_POSITION).drop(FILE_POSITION)
-    write_csv(ordered, path)
+    (write_single_csv if single_file else write_csv)(ordered, path)
     written = with_csv_order(read_csv(df.sparkSession, path, text_csv_schema()), FILE_POSITION)
     return written.orderBy(FILE_POSITION).drop(FILE_POSITION)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,17 +12,20 @@ from pyspark.sql import types as T
 
 from bourse.functions import parse_number
 from bourse.schema import CANONICAL_COLUMNS, feed_schema
+from bourse.session import scratch_path
 
-# CSV options that keep text byte for byte: no trimming, NULL as an empty field and
-# the empty string as a quoted empty field.
+# CSV options that keep text byte for byte: no trimming, NULL as an empty field, the
+# empty string as a quoted empty field, and quoted values that may hold line breaks.
 _CSV_TEXT = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "escape": '"',
-    "multiLine": "false",
+    "multiLine": "true",
 }
+# Since a value may hold line breaks, a reader takes each part in one task; small parts keep reading parallel.
+CSV_PART_ROWS = 200_000
 # Spark reads a quoted empty field as NULL too unless it stands for a text of its own.
 _EMPTY = "\x01empty\x01"
 
@@ -57,8 +62,30 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a folder of header CSV parts, replacing earlier output."""
-    df.write.mode("overwrite").options(**_CSV_TEXT).csv(path)
+    """Write a folder of header CSV parts, replacing earlier output.
+
+    Parts hold at most ``CSV_PART_ROWS`` rows.  Read in name order, they give the
+    rows of a sorted table in their order.
+    """
+    df.write.mode("overwrite").options(**_CSV_TEXT, maxRecordsPerFile=CSV_PART_ROWS).csv(path)
+
+
+def write_single_csv(df: DataFrame, path: str) -> None:
+    """Write a sorted table as one header CSV file in the folder ``path``, replacing earlier output.
+
+    Rows are first written as parts by all tasks.  One task then joins the parts,
+    whole part by whole part, so it never holds or sorts single rows.
+    """
+    spark = df.sparkSession
+    parts = scratch_path(spark, "csv-parts")
+    df.write.options(**_CSV_TEXT | {"header": "false"}, maxRecordsPerFile=CSV_PART_ROWS // 10).csv(parts)
+    header = io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(df.columns)
+    texts = spark.read.text(parts, wholetext=True).select(F.col("_metadata.file_name").alias("part"), "value")
+    texts = spark.createDataFrame([("", header.getvalue())], texts.schema).union(texts.where("value <> ''"))
+    # The writer ends each part with a line break of its own.
+    whole = texts.repartition(1).sortWithinPartitions("part").select(F.expr("left(value, length(value) - 1)"))
+    whole.write.mode("overwrite").text(path)
 
 
 def text_csv_schema(names: Sequence[str] = CANONICAL_COLUMNS) -> T.StructType:
