@@ -37,7 +37,7 @@ from bourse.operators.profiling import FLOATING, INTEGRAL
 from bourse.operators.series import number_rows, series_order
 from bourse.schema import INDICATOR_COLUMNS, NUMERIC_COLUMNS, REQUIRED_COLUMNS
 from bourse.session import cut_lineage, output_root
-from bourse.sources.io import read_parquet, read_table, write_csv, write_parquet
+from bourse.sources.io import new_version, publish_version, read_parquet, read_table, write_csv, write_parquet
 
 # Report date of the registered report queries.
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -173,14 +173,14 @@ def refresh(
 ) -> DataFrame:
     """Full, repeatable refresh: enrich, store, read back, audit and report.
 
-    Writes ``enriched.parquet`` and ``enriched_csv`` (replacing earlier
-    output), then from the stored Parquet the audit ``quality_report/as_of=…``
-    and the report tables ``report/<section>/as_of=…``.  Each output is
-    replaced whole by Spark's commit protocol, so a stopped run never leaves
-    a half-written table visible and a rerun gives the same outputs.  Returns
-    the stored enriched table.
+    Writes ``enriched.parquet`` and ``enriched_csv``, then from the stored Parquet
+    the audit ``quality_report/as_of=…`` and the report tables
+    ``report/<section>/as_of=…``.  All outputs form a new version under ``out_dir``,
+    which becomes the current one (see ``current_version``) once they are complete;
+    a run stopped before that leaves the earlier outputs as they were.  Returns the
+    stored enriched table.
     """
-    out = out_dir.rstrip("/")
+    out = new_version(out_dir)
     positioned = enrich_positioned(df, partition_by)
     write_parquet(positioned, f"{out}/enriched_positioned.parquet")
     stored_positioned = read_parquet(df.sparkSession, f"{out}/enriched_positioned.parquet")
@@ -199,6 +199,7 @@ def refresh(
         write_parquet(
             decomposition_of(stored_positioned, as_of), f"{out}/report/decomposition/as_of={stamp}"
         )
+    publish_version(df.sparkSession, out_dir, out)
     return stored
 
 

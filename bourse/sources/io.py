@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import io
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,12 +50,33 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write unpartitioned Parquet, replacing earlier output.
 
-    Spark's commit protocol publishes the folder only when every task has
-    committed, so a stopped run never leaves a table that looks complete.
+    A stopped run never leaves a table that looks complete, but it may leave none.
+    Write into a new version (``new_version``) to keep the earlier table until then.
     """
     df.write.mode("overwrite").parquet(path)
 
 
+def new_version(root: str) -> str:
+    """A fresh folder for the outputs of one run under ``root``."""
+    return f"{root.rstrip('/')}/versions/{uuid.uuid4().hex}"
+
+
+def publish_version(spark: SparkSession, root: str, version: str) -> None:
+    """Make a complete version the current one.
+
+    This appends one row to a small table, so a run stopped at any point leaves the
+    earlier version current and whole.
+    """
+    row = spark.createDataFrame([(version, time.time_ns())], "version string, published long")
+    row.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/published")
+
+
+def current_version(spark: SparkSession, root: str) -> str:
+    """The folder of the version under ``root`` that was published last."""
+    published = spark.read.parquet(f"{root.rstrip('/')}/published")
+    return published.agg(F.max_by("version", "published")).first()[0]
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read header CSV; a schema skips type inference, else types are inferred."""
     reader = spark.read.options(**_CSV_TEXT, emptyValue=_EMPTY)

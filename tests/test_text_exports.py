@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from bourse.functions import as_timestamp, iso_text
-from bourse.plans.export import standardize
+from bourse.plans import daily
+from bourse.plans.export import ingest, standardize
 from bourse.schema import CANONICAL_COLUMNS
 from bourse.sources import io
 
@@ -55,3 +56,27 @@ def test_dates_in_the_formats_of_an_export(spark):
     assert times == [dt.datetime(2011, 2, 28)] * 3 + [dt.datetime(2011, 2, 28, 16, 30), None]
     with pytest.raises(Exception, match="unparsable Date text: TBD"):
         df.where("d = 'TBD'").select(as_timestamp("d", FORMATS)).collect()
+
+
+def test_ingesting_an_export_twice_adds_nothing(spark, data_root, tmp_path):
+    feed = spark.read.parquet(f"{data_root}/odd/market_daily.parquet")
+    raw = spark.read.parquet(f"{data_root}/odd/market_export_raw.parquet")
+    once = ingest(feed, raw, str(tmp_path / "feed"))
+    aside = spark.read.parquet(f"{io.current_version(spark, str(tmp_path / 'feed'))}/quarantine.parquet")
+    assert 0 < aside.count() < raw.count() and feed.count() < once.count() <= feed.count() + raw.count() - aside.count()
+    twice = ingest(once, raw, str(tmp_path / "feed"))
+    assert twice.count() == once.count()
+    with pytest.raises(ValueError, match="24 columns"):
+        ingest(feed, raw.drop("gold_usd_oz"), str(tmp_path / "feed"))
+    assert spark.read.parquet(f"{io.current_version(spark, str(tmp_path / 'feed'))}/feed.parquet").count() == once.count()
+
+
+def test_a_stopped_refresh_leaves_the_earlier_outputs(spark, data_root, tmp_path, monkeypatch):
+    feed, out = spark.read.parquet(f"{data_root}/sf0.001/market_daily.parquet"), str(tmp_path / "out")
+    stored = daily.refresh(feed, out, dt.date(2025, 1, 1), ["Stock_Index"])
+    before = io.current_version(spark, out)
+    monkeypatch.setattr(daily, "quality_report_of", lambda enriched: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        daily.refresh(feed.limit(500), out, dt.date(2025, 1, 2), ["Stock_Index"])
+    assert io.current_version(spark, out) == before
+    assert spark.read.parquet(f"{before}/enriched.parquet").count() == stored.count() > 500
