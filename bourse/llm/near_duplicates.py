@@ -8,11 +8,11 @@ shingles reaches a threshold.  The search runs in four steps:
 2. Signatures are cut into chunks.  If two differ in at most ``SURE_DISTANCE``
    symbols, then some chunk differs in at most one (pigeonhole), so they
    share one of the keys that leave out one symbol of a chunk.
-3. Members of a key are compared with its first member, and then with the one
-   that is most like the others, which joins large groups at once.  Only keys whose members are still in several components
-   are then compared in full, across components.  There, shingles that a text
-   shares with no other bound its similarity to any, which rules out the many
-   pairs of copies that each differ from a common original in their own way.
+3. Members of a key are compared with its first member.  Where a key then still
+   has members of several components, they are compared with the one that is most like the
+   others, its centre.  A member that is not linked with the centre can only be
+   linked with those that differ from the centre in some of the same shingles,
+   so texts meet on such shingles instead of all meeting all others.
 4. Every link is confirmed on the full shingle sets.
 """
 
@@ -22,10 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse.llm.components import connected_components
+from bourse.llm.id_filter import id_filter, passing
 from bourse.llm.words import groups, mix, runs, words_of
 from bourse.session import stored
 
@@ -37,6 +39,9 @@ WIDTH = 5
 # differ in more than ``MAX_DISTANCE``.
 SURE_DISTANCE = 2 * CHUNKS - 1
 MAX_DISTANCE = 31
+# Parities of a set's shingles by bucket fill this many 64-bit values.  Two sets differ
+# in at least as many shingles as their parities do.
+SKETCH = 8
 
 _RANDOM = np.random.default_rng(2024)
 _XOR = _RANDOM.integers(0, 2**63, CHUNKS * WIDTH, dtype=np.uint64)
@@ -114,62 +119,111 @@ def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(near))
 
 
-def _shingle_sets(width: int):
+def _shingle_sets(width: int, wanted: Broadcast):
+    """The set of each wanted text, its digest (``part``) and the parities of its shingles by bucket (``sketch``)."""
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in groups(batches, "text"):
+        picked = (b.filter(pa.array(passing(wanted.value, b.column("id").to_numpy()))) for b in batches if len(b))
+        for batch, texts in groups(picked, "text"):
             sets = list(_sets(texts, width))
             ends = np.cumsum([0, *map(len, sets)])
             shingles = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), _long(np.concatenate(sets)))
+            odd = [np.packbits(np.bincount((mix(s) % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1) for s in sets]
+            sketches = pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(odd).view(np.int64)), SKETCH)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), shingles.cast(pa.list_(pa.int64()))], names=["id", "shingles"]
+                [
+                    batch.column("id"), _long([s.sum(dtype=np.uint64) for s in sets]), pa.array(np.diff(ends), pa.int64()),
+                    sketches.cast(pa.list_(pa.int64())), shingles.cast(pa.list_(pa.int64())),
+                ],
+                names=["id", "part", "size", "sketch", "shingles"],
             )
 
     return task
 
 
+def _sets_of(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """The shingle sets of the texts with these ids, made where the texts are read."""
+    found = texts.where("id is not null").mapInArrow(
+        _shingle_sets(width, id_filter(ids)), "id long, part long, size long, sketch array<long>, shingles array<long>"
+    )
+    return stored(found.join(ids, "id", "left_semi"), "sets")
+
+
 def _ordered(pairs: DataFrame) -> DataFrame:
     """Each pair once, as ``a`` < ``b``."""
     one, two = pairs.columns
     return pairs.select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).distinct()
 
 
-def _shared_sizes(sets: DataFrame) -> DataFrame:
-    """How many of the shingles of each text another one has too (``shared``)."""
-    owners = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    alone = owners.agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
-    sizes = sets.groupBy("id").agg(F.sum(F.size("shingles")).alias("all"))
-    return sizes.join(alone, "id", "left").select("id", (F.col("all") - F.coalesce("alone", F.lit(0))).alias("shared"))
+def _with_unshared(sets: DataFrame, percent: int) -> DataFrame:
+    """The sets with how many of their shingles no other has (``alone``), without those that this keeps from any link."""
+    owners = sets.select("id", "part", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    owners = owners.agg(F.min("id").alias("id"), F.min("part").alias("part"), F.count("*").alias("n")).where("n = 1")
+    alone = owners.groupBy("id", "part").agg(F.count("*").alias("alone"))
+    counted = sets.join(alone, ["id", "part"], "left").withColumn("alone", F.coalesce("alone", F.lit(0)))
+    return stored(counted.where(100 * (F.col("size") - F.col("alone")) >= percent * F.col("size")), "counted")
 
 
-def _with_centres(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Members with the centre of their key, what they have in common with it, and whether that is a link.
+def _compared_with_centres(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """In which shingles each member differs from the centre of its key, and whether the two are linked (``near``).
 
     The centre is the member with the largest part in common with others.
     """
-    best = F.max_by("id", F.struct(F.col("shared") / F.col("size"), "id"))
-    members = stored(members.join(members.groupBy("key").agg(best.alias("centre")), "key"), "centred")
-    pairs = members.select("id", "centre").distinct().join(sets, "id")
-    pairs = pairs.join(sets.select(F.col("id").alias("centre"), F.col("shingles").alias("middle")), "centre")
-    common = F.size(F.array_intersect("shingles", "middle"))
-    pairs = pairs.select("id", "centre", common.alias("common"), (F.size("shingles") + F.size("middle") - common).alias("union"))
-    near = F.max(100 * F.col("common") >= percent * F.col("union"))
-    pairs = pairs.groupBy("id", "centre").agg(F.max("common").alias("common"), near.alias("near"))
-    return stored(members.join(pairs, ["id", "centre"]), "measured")
-
-
-def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Confirm candidate pairs (a, b): by size, by signature, then on the full sets."""
+    ranked = members.join(sets.select("id", (1 - F.col("alone") / F.col("size")).alias("part_shared")), "id")
+    centres = ranked.groupBy("key").agg(F.max_by("id", F.struct("part_shared", "id")).alias("centre"))
+    middle = sets.select(
+        F.col("id").alias("centre"), F.col("part").alias("middle"), F.col("size").alias("middle_size"),
+        F.col("shingles").alias("middle_shingles"),
+    )
+    pairs = ranked.join(centres, "key").select("id", "centre").distinct().join(sets, "id").join(middle, "centre")
+    both = [F.col("shingles"), F.col("middle_shingles")]
+    differ = F.concat(F.array_except(*both), F.array_except(*both[::-1]))
+    pairs = pairs.select("id", "centre", "middle", "size", "alone", "sketch", "middle_size", differ.alias("differ"))
+    near = (100 + percent) * F.size("differ") <= (100 - percent) * (F.col("size") + F.col("middle_size"))
+    return stored(pairs.withColumn("near", near).drop("middle_size"), "compared")
+
+
+def _sharing_differences(compared: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) from several components that may be linked though one is not linked with their centre.
+
+    If two sets differed from the centre in separate shingles, each would be closer
+    to the centre than to the other.  So linked ones, of which one is not linked
+    with the centre, share differences: over (1 - d) / (2 - d) of those of either
+    linked one, for the largest distance d, and all but as many as may lie between it and
+    another set, given the shingles that no other set has.  In any fixed order, the first of them then is
+    among as many first differences as can be missing, and one.
+    """
+    d = (100 - percent) / 100
+    differences, size = F.size("differ"), F.col("size")
+    between = d * (size + (d * size - F.col("alone")) / (1 - d))
+    least = F.ceil(differences - between - 1e-6)
+    common = F.when(F.col("near"), F.greatest(least, F.floor(differences * (1 - d) / (2 - d)) + 1)).otherwise(least)
+    first = F.slice(F.array_sort("differ"), 1, F.greatest(F.lit(0), differences - F.greatest(F.lit(1), common) + 1).cast("int"))
+    one = compared.select("centre", "middle", "id", "component", "near", "size", "sketch", F.explode(first).alias("item"))
+    two = one.toDF(*[f"{c}_b" for c in one.columns])
+    apart = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH)), F.lit(0))
+    pairs = one.where("not near").join(
+        two,
+        (F.col("item") == F.col("item_b")) & (F.col("centre") == F.col("centre_b")) & (F.col("middle") == F.col("middle_b"))
+        & (F.col("component") != F.col("component_b")) & (F.col("near_b") | (F.col("id") < F.col("id_b")))
+        & ((100 + percent) * apart <= (100 - percent) * (size + F.col("size_b"))),
+    )
+    return _ordered(pairs.select("id", "id_b"))
+
+
+def _near_signatures(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sizes and signatures allow a link."""
     for side in "ab":
         named = classes.select(
             F.col("id").alias(side), F.col("size").alias(f"size_{side}"), F.col("signature").alias(f"signature_{side}")
         )
         pairs = pairs.join(named, side)
     fits = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
-    pairs = stored(pairs.where(fits).mapInArrow(_close, "a long, b long"), "candidates")
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = stored(
-        texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets(width), "id long, shingles array<long>"), "sets"
-    )
+    return stored(pairs.where(fits).mapInArrow(_close, "a long, b long"), "candidates")
+
+
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets have at least ``percent`` % of their union in common."""
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
@@ -208,30 +262,20 @@ def near_duplicates(
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     members = stored(keys.join(shared.select("key", "first"), "key"), "members")
 
-    star = _ordered(members.where("id <> first").select("first", "id"))
-    links = _links(star, classes, texts, width, percent)
+    star = _near_signatures(_ordered(members.where("id <> first").select("first", "id")), classes, percent)
+    wanted = stored(star.select(F.col("a").alias("id")).union(star.select("b")).distinct(), "wanted")
+    links = _links(star, _sets_of(texts, wanted, width), percent)
     joined = connected_components(links)
     placed = members.join(joined, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_keys = stored(placed.join(split.where("low < high").select("key"), "key"), "open")
-    sets = texts.join(open_keys.select("id").distinct(), "id", "left_semi")
-    sets = stored(sets.mapInArrow(_shingle_sets(width), "id long, shingles array<long>"), "open-sets")
-    shared = _shared_sizes(sets).join(classes.select("id", "size"), "id")
-    one = open_keys.join(shared.where(100 * F.col("shared") >= percent * F.col("size")), "id").drop("component")
-    one = _with_centres(one, sets, percent)
-    links = links.union(_ordered(one.where("near and id <> centre").select("id", "centre")))
+    open_keys = stored(placed.join(split.where("low < high").select("key"), "key").select("key", "id"), "open")
+
+    sets = _with_unshared(_sets_of(texts, stored(open_keys.select("id").distinct(), "open-ids"), width), percent)
+    compared = _compared_with_centres(open_keys, sets, percent)
+    links = links.union(_ordered(compared.where("near and id <> centre").select("id", "centre")))
     joined = connected_components(links)
-    one = one.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    two = one.toDF(*[f"{c}_b" for c in one.columns])
-    # Two texts have in common at most what both share with the centre, and what both share with others only.
-    most = F.least("common", "common_b") + F.least(F.expr("shared - common"), F.expr("shared_b - common_b"))
-    across = (
-        one.join(two, F.col("key") == F.col("key_b"))
-        .where("id < id_b and component <> component_b")
-        .where((100 + percent) * most >= percent * (F.col("size") + F.col("size_b")))
-    )
-    across = _ordered(across.select("id", "id_b")).join(star, ["a", "b"], "left_anti")
-    links = links.union(_links(across, classes, texts, width, percent))
+    compared = compared.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    links = links.union(_links(stored(_sharing_differences(compared, percent), "across"), sets, percent))
     joined = connected_components(links).select(F.col("id").alias("class"), "component")
 
     by_class = (
