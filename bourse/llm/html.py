@@ -78,7 +78,10 @@ def read_page(html: str) -> tuple[list[Node], list[str], list[int]]:
             if tag in open_tags[1:]:
                 del stack[len(open_tags) - 1 - open_tags[::-1].index(tag) :]
             continue
-        if tag in RAW and not m[3].endswith("/"):
+        # Only a drawing may close itself; elsewhere the slash means nothing.
+        if tag == "svg" and m[3].endswith("/"):
+            continue
+        if tag in RAW:
             close_text()
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)

@@ -38,17 +38,25 @@ HINTS = {
 }
 _HINTS = [re.compile(h) for h in HINTS.values()]
 _TAG_PLACE = {tag: i for i, tag in enumerate(TAGS)}
-_N = len(TAGS) + len(HINTS) + 6
+# Tags that set all that is in them apart from the main text, or make it part of it.
+APART = frozenset("nav header footer aside form menu dialog button fieldset".split())
+MAIN = frozenset("article main".split())
+_N = len(TAGS) + 2 * len(HINTS) + 8
+_APART = [i for i, tag in enumerate(TAGS) if tag in APART] + [len(TAGS) + i for i, hint in enumerate(HINTS) if hint != "content"]
 
 
 def _features(nodes: list[Node], texts: list[str]) -> np.ndarray:
     out = np.zeros((len(nodes), _N), dtype=np.float32)
+    own = slice(len(TAGS), len(TAGS) + len(HINTS))
+    around = slice(own.stop, own.stop + len(HINTS) + 2)  # what holds of the element or one around it
     for row, node in zip(out, nodes):
         if node.tag in _TAG_PLACE:
             row[_TAG_PLACE[node.tag]] = 1
         if node.names:
-            for i, hint in enumerate(_HINTS):
-                row[len(TAGS) + i] = hint.search(node.names) is not None
+            row[own] = [hint.search(node.names) is not None for hint in _HINTS]
+        row[around] = *row[own], node.tag in APART, node.tag in MAIN
+        if node.parent >= 0:
+            np.maximum(row[around], out[node.parent, around], out=row[around])
         chars = sum(len(texts[b]) for b in node.blocks)
         row[-6:] = 1, node.parent < 0, chars > 0, chars > 80, chars > 300, chars > 0 and node.links > 0.5 * chars
     return out
@@ -62,6 +70,15 @@ class Forest:
     parent: np.ndarray
     levels: list[np.ndarray]
 
+    @property
+    def kinds(self) -> np.ndarray:
+        """The kind of edge above each node: 1 below a root, 2 above what its own tag or names set apart, else 0."""
+        kinds = np.zeros(len(self.parent), dtype=np.int64)
+        if len(self.levels) > 1:
+            kinds[self.levels[1]] = 1
+        kinds[self.features[:, _APART].any(axis=1)] = 2
+        return kinds
+
     @classmethod
     def of(cls, pages: list[tuple[list[Node], list[str]]]) -> Forest:
         parent, depth, start = [], [], 0
@@ -79,7 +96,7 @@ class Forest:
 
 @dataclass(frozen=True)
 class PageModel:
-    """Weights of the features, and edge potentials by (child of a root, parent's state, child's state)."""
+    """Weights of the features, and edge potentials by (kind of edge, parent's state, child's state)."""
 
     weights: np.ndarray
     edges: np.ndarray
@@ -89,9 +106,7 @@ class PageModel:
         n = len(forest.parent)
         up, message = np.zeros((n, 2)), np.zeros((n, 2))
         up[:, 1] = forest.features @ self.weights
-        kind = np.zeros(n, dtype=np.int64)
-        if len(forest.levels) > 1:
-            kind[forest.levels[1]] = 1
+        kind = forest.kinds
         for level in reversed(forest.levels[1:]):
             message[level] = np.logaddexp.reduce(up[level][:, None, :] + self.edges[kind[level]], axis=2)
             np.add.at(up, forest.parent[level], message[level])
@@ -114,23 +129,22 @@ def fit_pages(pages: list[tuple[str, list[str]]], steps: int = 300, rate: float
             if left and text == left[0]:
                 main[owner] = 1
                 left.pop(0)
-        # A container is main text when most of its labelled children are.
+        # A container is main text when something in it is.
         for i in range(len(nodes) - 1, 0, -1):
-            if not nodes[i].blocks:
-                below = [main[j] for j in range(i + 1, len(nodes)) if nodes[j].parent == i]
-                main[i] = bool(below) and sum(below) * 2 > len(below)
+            if main[i] and not nodes[nodes[i].parent].blocks:
+                main[nodes[i].parent] = 1
         read.append((nodes, texts))
         labels.append(main)
     forest, label = Forest.of(read), np.concatenate(labels).astype(np.int64)
     child = np.flatnonzero(forest.parent >= 0)
-    kind = np.isin(child, forest.levels[1]).astype(np.int64)
-    seen = np.zeros((2, 2, 2))
+    kind = forest.kinds[child]
+    seen = np.zeros((3, 2, 2))
     np.add.at(seen, (kind, label[forest.parent[child]], label[child]), 1)
-    weights, edges = np.zeros(_N), np.zeros((2, 2, 2))
-    moments = [np.zeros(_N), np.zeros(_N), np.zeros((2, 2, 2)), np.zeros((2, 2, 2))]
+    weights, edges = np.zeros(_N), np.zeros((3, 2, 2))
+    moments = [np.zeros(_N), np.zeros(_N), np.zeros((3, 2, 2)), np.zeros((3, 2, 2))]
     for step in range(1, steps + 1):
         p, joint = PageModel(weights, edges).infer(forest)
-        expected = np.zeros((2, 2, 2))
+        expected = np.zeros((3, 2, 2))
         np.add.at(expected, kind, joint[child])
         slopes = [forest.features.T @ (label - p) / len(p) - decay * weights, (seen - expected) / len(p) - decay * edges]
         for i, (at, slope) in enumerate(zip((weights, edges), slopes)):
@@ -140,7 +154,7 @@ def fit_pages(pages: list[tuple[str, list[str]]], steps: int = 300, rate: float
     return PageModel(weights, edges)
 
 
-def labelled_pages(n: int = 300, seed: int = 3) -> list[tuple[str, list[str]]]:
+def labelled_pages(n: int = 200, seed: int = 3) -> list[tuple[str, list[str]]]:
     """Pages laid out at random from common page parts, with the texts of their main blocks."""
     draw = random.Random(seed)
     words = lambda low, high: " ".join(
@@ -150,14 +164,16 @@ def labelled_pages(n: int = 300, seed: int = 3) -> list[tuple[str, list[str]]]:
     named = lambda *names: [f' class="{x}"' for x in names] + [f' id="{x}"' for x in names]
     links = lambda: "".join(f'<li><a href="/{i}">{words(1, 2)}</a></li>' for i in range(draw.randint(2, 8)))
     said = lambda: "".join(f"<p>{words(1, 40)}</p>" for _ in range(draw.randint(1, 3)))
+    many = lambda most: round(most ** draw.random())  # few as often as many
+    person = lambda: wrap("div", ["", *named("comment", "reply")], f"<b>{words(1, 2)}</b>" + said())
     noise = [
         lambda: wrap("div", named("ad", "advert", "sponsored", "promo-box"), draw.choice([words(2, 25), said()])),
         lambda: wrap("div", named("share-bar", "social"), f"<ul>{links()}</ul>"),
         lambda: wrap("form", ["", *named("newsletter", "search")], f"<label>{words(1, 5)}</label><button>{words(1, 2)}</button>"),
         lambda: wrap("aside", ["", *named("related")], said()),
         lambda: wrap("div", named("notice", "cookie-consent", "alert"), said()),
-        lambda: wrap("section", named("comments", "responses"), f"<h3>{words(1, 3)}</h3>" + said() + said()),
-        lambda: wrap("div", named("comment-list", "discussion"), said() + said()),
+        lambda: wrap("section", named("comments", "responses"), f"<h3>{words(1, 3)}</h3>" + "".join(said() for _ in range(many(20)))),
+        lambda: wrap("div", named("comment-list", "discussion", "comments"), "".join(person() for _ in range(many(20)))),
     ]
     frame = [
         lambda: wrap("nav", ["", *named("menu", "top-nav")], f"<ul>{links()}</ul>"),
@@ -176,20 +192,36 @@ def labelled_pages(n: int = 300, seed: int = 3) -> list[tuple[str, list[str]]]:
             main.append(text)
             return f"<{tag}>{text}</{tag}>"
 
+        def cells(tag: str) -> str:
+            return "<tr>" + "".join(block(tag) for _ in range(width)) + "</tr>"
+
+        # Some pages have their paragraphs in plain blocks; some are a sentence or two long.
+        paragraph = draw.choice(["p", "p", "p", "div", "section"])
         if draw.random() < 0.8:
-            body.append(block("h1"))
-        for _ in range(draw.randint(1, 8)):
+            body.append(block(draw.choice(["h1", "h1", "h2"])))
+        for _ in range(many(40)):
             kind = draw.random()
-            if kind < 0.8:
-                body.append(block("p"))
-            elif kind < 0.85:
-                body.append(block("h2"))
-            elif kind < 0.9:
+            if kind < 0.6:
+                body.append(block(paragraph))
+            elif kind < 0.66:
+                body.append(block(draw.choice(["h2", "h3", "h4"])))
+            elif kind < 0.72:
                 body.append("<ul>" + "".join(block("li") for _ in range(draw.randint(2, 5))) + "</ul>")
-            elif kind < 0.95:
-                body.append(block("blockquote"))
+            elif kind < 0.77:
+                body.append(block(draw.choice(["blockquote", "pre"])))
+            elif kind < 0.82:
+                width = draw.randint(1, 4)
+                body.append("<table>" + "".join(cells(draw.choice(["td", "th"])) for _ in range(draw.randint(1, 5))) + "</table>")
+            elif kind < 0.86:
+                body.append("<dl>" + "".join(block("dt") + block("dd") for _ in range(draw.randint(1, 4))) + "</dl>")
+            elif kind < 0.9:
+                body.append("<figure><img src=x>" + block("figcaption") + "</figure>")
+            elif kind < 0.94:
+                body.append(f"<div>{block(paragraph)}{block(paragraph)}</div>")
             else:
                 body.append(draw.choice(noise)())
+        if draw.random() < 0.2:
+            body.append(draw.choice(noise[-2:])())
         inner = "".join(body)
         holder = draw.random()
         if holder < 0.5:
@@ -198,6 +230,8 @@ def labelled_pages(n: int = 300, seed: int = 3) -> list[tuple[str, list[str]]]:
             inner = wrap("main", [""], inner)
         elif holder < 0.9:
             inner = wrap("div", named("content", "article-body", "entry", "post-text"), inner)
+        for _ in range(draw.choice([0, 0, 1, 2])):
+            inner = wrap("div", ["", *named("page", "column")], inner)
         before = "".join(f() for f in draw.sample(frame, draw.randint(0, 4)))
         after = "".join(f() for f in draw.sample(frame, draw.randint(0, 3)))
         foot = wrap("footer", [""], words(1, 20)) if draw.random() < 0.8 else ""
