@@ -96,12 +96,16 @@ specific language governing permissions and limitations under the License.""",
 }
 
 # SHA-256 and length of the canonical form (see ``bourse.llm.licenses``) of long licence texts: whole, and
-# without what follows the terms.  A change of the canonical form needs new digests.
+# without what follows the terms, each with its own title and without one.  A change of the canonical
+# form needs new digests.
 DIGESTS = {
     "Apache-2.0": [
         ("4a6318c7afd8feed8c4463ea5ae0f2f609d433928a8b17f31104c8e7743de2c5", 9888),
         ("b93faad605f4e5d56d92cb01789c993887913c893e441b2305b4f880a9cead93", 8871),
         ("4d82b1bff1ec74deb3a29bbe890a43fcd5d6d11ae4b24b20d2c0ef74a1b12809", 8843),
+        ("1d0a3190e313c7276885cb69caa894144e6aa54cb9d65646350eceac54a7008a", 9818),
+        ("dd6b373e28950376ea177a601b11ba7f0238e579d5802f43e69921c313c82549", 8773),
+        ("fc9db7a0164e7200da89e02c3227560cc6bf5b50226261135c541f76ac8098f9", 8801),
     ],
     # Editions that differ in the address of the Free Software Foundation.
     "GPL-2.0": [
@@ -114,18 +118,32 @@ DIGESTS = {
         ("aa997bc1c3422ccdc7ccabdc6f9aaa9ce2ebeed7be208887d2b13ff901326c75", 17085),
         ("c2eea7a9d82a254e540a96d8107801d93d00bcef2742a78b7e8e8d0c0efcbd1c", 14456),
         ("031ce0347a7bfaa9fea9fb34dc0def0f70d366e9b6aeab50cf9537178d0d9d50", 14428),
+        ("4767c85efb312bbe244abef9b752be38b44e810f05ed9bfae182caf068d13fd3", 17070),
+        ("a268f9c0a6d81f308a4286dac3b04b899da32e1ba02acf6eb78972ce623846e1", 14408),
+        ("8fa94d3d812775805528fff117ea835ed908322b039e129b957550c1e107d3e2", 14436),
     ],
     "GPL-3.0": [
         ("a8cd54d6683aa630f0b8d05d56184ad91dc486756da2df61c94d3e4e8d5ecb68", 33409),
         ("ac6b52d57c0104e687039148f7b8e370e04c9bb5705bb786f8ef814eb65e8636", 30968),
         ("092a7f3b82e6c22949b46388bca99e725b6e756f1c2b1e3f575447fbd44b6191", 30940),
+        ("c50bb15c5f5e96b27d60ee792a7db1637c2e416eb98869999aab5af68506cd64", 33359),
+        ("ce818a0d5cb7a9a9261f63641713dbb4ca4750284738a6c3f546d86d81a541d2", 30890),
+        ("4868f466a3292b095d887ce2ca00548d3969efb48c33f6aced9a20c59f578c19", 30918),
+    ],
+    "LGPL-3.0": [
+        ("aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be", 7104),
+        ("13980739d6423be0921994d8ce3ce547437735b0e6733161f70b19c962f194b7", 7047),
     ],
-    "LGPL-3.0": [("aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be", 7104)],
     "MPL-2.0": [
         ("4544af666fc42fe3ea03e86d5db9fef4f4c41c50c15f04550119fdb67822747b", 14354),
         ("075fcdf87448c49dbad8c5f7963f0eb6907a3d8eae1b431ba2988508499ec0de", 13661),
+        ("8ff6649ce973d30e6c42a1a9471ec60a4f4259b35c09dfa90116808598ef2e3e", 14319),
+        ("8f27174c93cb7f68399e5e71af858fdef9c2151b9de96b0dd9bab40a165711b3", 13626),
+    ],
+    "CC0-1.0": [
+        ("cccf7894e1b9f4ba9f97728bf0c5baf9e07bc2ac93da7a51556451b1fb2b868e", 6691),
+        ("13a06619caac563ef75dbb6b16c7b185cd8a7255a4c7134aecf15ed03eeb0b9e", 6645),
     ],
-    "CC0-1.0": [("cccf7894e1b9f4ba9f97728bf0c5baf9e07bc2ac93da7a51556451b1fb2b868e", 6691)],
     "CC-BY-SA-4.0": [
         ("6fd32d7fe30fa66c101714769c97e3e375bdf90cc19532508e2dfb4d98a92a9d", 17455),
         ("c44155d183c7aea6e4ce8984e20af09e5faf19f5a9f4796e08a6a3658aeac685", 13749),

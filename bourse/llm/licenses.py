@@ -28,6 +28,13 @@ SPELLINGS = {
 }
 # A copyright line in canonical words: the mark or word, and a year.
 _COPYRIGHT = r"^(copyright|c) (.* )?(\d{4}|yyyy|year)( .*)?$|^all rights reserved$"
+# A title in canonical words: a line made of nothing but names of licences, and words, numbers and dates around them.
+_TITLE = (
+    r"^((the|a|full|text|of|and|terms|license|licenses|licence|licences|copying|version|v\d*|\d+|or|later|clause|new|old|revised"
+    r"|simplified|modified|original|open|source|software|free|public|domain|general|lesser|library|affero|international|legal"
+    r"|code|spdx|identifier|only|mit|x11|expat|isc|0bsd|zero|bsd|apache|gnu|a?l?gpl|gplv\d|lgplv\d|agplv\d|mozilla|mpl|creative"
+    r"|commons|cc|cc0|by|sa|attribution|sharealike|universal|january|june|november|february|march|http|https|www|org)( |$))+$"
+)
 
 
 def _plain(text: Column) -> Column:
@@ -50,10 +57,15 @@ def _lines(text: Column) -> Column:
     return F.filter(lines, lambda x: (x != "") & ~((F.length(x) < 300) & x.rlike(_COPYRIGHT)))
 
 
+def _untitled(lines: Column) -> Column:
+    """Canonical lines without the titles that they begin with."""
+    first = F.array_position(F.transform(lines, lambda x: (F.length(x) < 100) & x.rlike(_TITLE)), F.lit(False))
+    return F.when(first == 0, F.slice(lines, 1, 0)).otherwise(F.slice(lines, F.greatest(first, F.lit(1)).cast("int"), F.size(lines)))
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """Digests of the known licence texts and notices: ``digest``, ``license``, ``n_chars``."""
-    titles = {license: ["", *NAMES.get(license, [])] for license in TEXTS}
-    known = [(license, f"{title}\n{text}") for license, text in TEXTS.items() for title in titles[license]]
+    known = list(TEXTS.items())
     known += [(license, notice.format(name)) for license, names in NAMES.items() for name in names for notice in NOTICES]
     rows = F.array(*[F.struct(F.lit(a).alias("license"), F.lit(b).alias("text")) for a, b in known])
     canonical = _spelled(F.concat_ws(" ", _lines(F.col("row.text"))))
@@ -74,7 +86,8 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Find documents, and lines of documents, that are a known licence text or notice.
 
     Texts are compared whole by digest after case, punctuation, copyright lines
-    and equivalent spellings are evened out.  Returns one row per input row: the
+    and equivalent spellings are evened out, as they are and without the titles
+    above them.  Returns one row per input row: the
     id, ``license`` (of the whole text, or NULL), ``notices`` (sorted licences of
     single lines, each once) and ``licensed``.  A missing or empty text has none.
     Rows that share an id, or have none, share their findings.  Other columns are
@@ -85,11 +98,12 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # The table of known texts is part of the library, so its size is fixed.
     longest = known.agg(F.max("n_chars")).first()[0]
     room = 2 * longest  # spellings may shorten a text, by less than half
-    lines = docs.select(F.col(id_col).alias("id"), _lines(F.col(text_col)).alias("lines"))
-    whole = F.struct(F.lit(True).alias("whole"), F.concat_ws(" ", "lines").alias("words"))
+    lines = docs.select(F.col(id_col).alias("id"), _lines(F.col(text_col)).alias("lines")).withColumn("untitled", _untitled(F.col("lines")))
+    whole = lambda x: F.struct(F.lit(True).alias("whole"), F.concat_ws(" ", x).alias("words"))
+    untitled = F.when(F.size("untitled") < F.size("lines"), F.array(whole("untitled"))).otherwise(F.array())
     each = F.transform("lines", lambda x: F.struct(F.lit(False).alias("whole"), x.alias("words")))
     units = (
-        lines.select("id", F.explode(F.concat(F.array(whole), each)).alias("unit"))
+        lines.select("id", F.explode(F.concat(F.array(whole("lines")), untitled, each)).alias("unit"))
         .where(F.length("unit.words").between(1, room))
         .select("id", "unit.whole", F.sha2(_spelled(F.col("unit.words")), 256).alias("digest"))
     )

@@ -77,13 +77,29 @@ def test_whole_licence_texts_match_in_other_spellings(spark):
     assert {r.doc_id: r.license for r in found} == {0: "MIT", 1: None, 2: None}
 
 
+def test_licence_texts_match_under_usual_titles(spark):
+    titles = {
+        "MIT": ["The MIT License (MIT)", "# Licence", "MIT License\n===========", "SPDX-License-Identifier: MIT"],
+        "ISC": ["ISC License", "The ISC License (ISC)", "License"],
+        "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "0BSD"],
+        "BSD-2-Clause": ["BSD 2-Clause License", "The Simplified BSD License", "LICENSE"],
+        "BSD-3-Clause": ["BSD 3-Clause License", "The New BSD License", "Modified BSD License"],
+        "Apache-2.0": ["Apache License", "The Apache License, Version 2.0", "License"],
+    }
+    assert titles.keys() == TEXTS.keys()
+    rows = [(name, f"{title}\n\nCopyright (c) 2021 A. Writer\n\n{TEXTS[name]}") for name in TEXTS for title in titles[name]]
+    rows += [(None, f"Why I like the MIT License\n\n{TEXTS['MIT']}"), (None, f"{TEXTS['MIT']}\nMIT License too"), (None, "MIT License")]
+    found = scan_licenses(docs(spark, [text for _, text in rows])).collect()
+    assert {r.doc_id: r.license for r in found} == {i: name for i, (name, _) in enumerate(rows)}
+
+
 @pytest.mark.skipif(not COMMON_LICENSES.is_dir(), reason="needs the licence texts of a Debian system")
 def test_long_licence_texts_match(spark):
     files = {"GPL-3": "GPL-3.0", "GPL-2": "GPL-2.0", "LGPL-3": "LGPL-3.0", "Apache-2.0": "Apache-2.0", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
     texts = [(COMMON_LICENSES / name).read_text() for name in files]
     terms = texts[0][: texts[0].index("END OF TERMS")]
-    found = scan_licenses(docs(spark, [*texts, terms.upper(), texts[0][:-300]])).collect()
-    assert {r.doc_id: r.license for r in found} == dict(enumerate([*files.values(), "GPL-3.0", None]))
+    found = scan_licenses(docs(spark, [*texts, terms.upper(), texts[0][:-300], f"# License\n{texts[3]}"])).collect()
+    assert {r.doc_id: r.license for r in found} == dict(enumerate([*files.values(), "GPL-3.0", None, "Apache-2.0"]))
 
 
 def test_altered_benchmark_items_are_found(spark):
