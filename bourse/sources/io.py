@@ -56,6 +56,28 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+class Folders:
+    """Folders in any store that Spark reads."""
+
+    def __init__(self, spark: SparkSession):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._conf = spark._jsc.hadoopConfiguration()
+
+    def names(self, folder: str) -> list[str]:
+        """What lies in the folder; nothing if it does not exist."""
+        path = self._path(folder)
+        store = path.getFileSystem(self._conf)
+        return [found.getPath().getName() for found in store.listStatus(path)] if store.exists(path) else []
+
+    def move(self, folder: str, to: str) -> None:
+        """Give a folder another name, which must be free."""
+        path, target = self._path(folder), self._path(to)
+        store = path.getFileSystem(self._conf)
+        store.mkdirs(target.getParent())
+        if store.exists(target) or not store.rename(path, target):
+            raise OSError(f"cannot move {folder} to {to}")
+
+
 def new_version(root: str) -> str:
     """A fresh folder for the outputs of one run under ``root``."""
     return f"{root.rstrip('/')}/versions/{uuid.uuid4().hex}"

@@ -1,12 +1,11 @@
 """Per-delivery audit of the update log, maintained as the log streams in.
 
-Each micro-batch lands a slim projection of its records (one flag per check,
-the key and the arrival time) under ``landed/batch=<id>/delivery_id=<d>``,
-then recomputes the audit rows of just the deliveries it touched from every
-landed record of those deliveries, and replaces those rows of the audit
-table.  Both steps overwrite paths named after the batch or the delivery, so
-a replayed micro-batch rewrites the same files and a delivery split over
-several micro-batches is still counted exactly (its distinct keys included).
+Deliveries arrive in order, so a delivery is complete once a record of a later
+one has come.  Each micro-batch lands a slim projection of its records (one flag
+per check, the key and the arrival time) and then publishes the rows of the
+deliveries that it completed, counted over all their landed records.  A published
+row never changes.  Both steps write to a folder named after the batch, so a
+replayed micro-batch writes the same rows again.
 """
 
 from __future__ import annotations
@@ -57,31 +56,19 @@ class DeliveryAudit:
         self.audit_path = f"{self.root}/audit"
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        flags = audit_flags(batch)
-        flags.write.mode("overwrite").partitionBy("delivery_id").parquet(
-            f"{self.landed_path}/batch={batch_id}"
-        )
-        touched = [r[0] for r in flags.select("delivery_id").distinct().collect()]
-        if not touched:
-            return
-        landed = spark.read.parquet(self.landed_path).where(F.col("delivery_id").isin(touched))
-        rows = audit_rows(landed.drop("batch"))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("delivery_id")
-            .parquet(self.audit_path)
-        )
+        audit_flags(batch).write.mode("overwrite").parquet(f"{self.landed_path}/batch={batch_id}")
+        landed = self.spark.read.parquet(self.landed_path).where(F.col("batch") <= batch_id)
+        delivery = F.col("delivery_id")
+        before, last = landed.agg(F.max(F.when(F.col("batch") < batch_id, delivery)), F.max(delivery)).first()
+        # Of the deliveries before the last, those up to ``before`` were published, except ``before`` itself.
+        complete = landed.where(delivery < F.lit(last)).where(F.lit(before is None) | (delivery >= F.lit(before)))
+        audit_rows(complete).write.mode("overwrite").parquet(f"{self.audit_path}/batch={batch_id}")
 
     def table(self) -> DataFrame:
-        """The audit, one row per delivery seen so far."""
-        return self.spark.read.parquet(self.audit_path).select(
-            F.col("delivery_id").cast("bigint").alias("delivery_id"),
-            "n_records",
-            "n_keys",
-            "n_bad_date",
-            "n_missing_close",
-            "first_at",
-            "last_at",
-        )
+        """The audit, one row per complete delivery."""
+        return self.spark.read.parquet(self.audit_path).drop("batch")
+
+    def last(self) -> DataFrame:
+        """The audit row of the last delivery, which is complete if nothing more arrives."""
+        landed = self.spark.read.parquet(self.landed_path)
+        return audit_rows(landed.join(landed.agg(F.max("delivery_id").alias("delivery_id")), "delivery_id"))
