@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ PIECES_PER_DOCUMENT = 8
 # Pieces that are read side by side; their states fit the processor's cache.
 BLOCK = 2048
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -229,7 +227,7 @@ def identify_languages(docs: DataFrame, network: Network, id_col: str = "doc_id"
                 np.add.at(total, owner[part], chances.sum(axis=0).T)
             total /= np.maximum(1, [len(t) for t in texts])[:, None]
             best = total.argmax(axis=1)
-            known = [bool(network.languages and _LETTER.search(t.decode("utf-8", "replace"))) for t in texts]
+            known = [bool(network.languages and any(map(str.isalpha, t.decode("utf-8", "replace")))) for t in texts]
             names = [network.languages[i] if k else UNKNOWN for i, k in zip(best, known)]
             scores = np.clip(np.where(known, total.max(axis=1), 0.0), 0, 1)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(names, pa.string()), pa.array(scores)], names=["id", "lang_pred", "score"])

@@ -274,8 +274,9 @@ def test_languages_of_held_out_texts(spark):
     held_out = texts.where("doc_id < 50").selectExpr("lang as doc_id", "text")
     found = identify_languages(held_out, network).collect()
     assert np.mean([r.doc_id == r.lang_pred for r in found]) > 0.95
-    (mark,) = identify_languages(docs(spark, ["123 !?"]), network).collect()
-    assert (mark.lang_pred, mark.score) == ("und", 0.0)
+    # Fractions, circled digits and Roman numeral signs are numbers, not letters.
+    marks = identify_languages(docs(spark, ["123 !?", "½ ² ① Ⅷ"]), network).collect()
+    assert [(m.lang_pred, m.score) for m in marks] == [("und", 0.0)] * 2
 
 
 def test_copies_do_not_crowd_out_training_texts(spark):
