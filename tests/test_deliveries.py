@@ -48,6 +48,14 @@ def test_catch_up_resumes_between_two_deliveries(spark, tables, tmp_path, monkey
     assert_same_rows(rows(catch_up(feed, updates, state, ids[-1])), rows(apply_updates(feed, updates)))
 
 
+def test_a_delivery_is_committed_as_one_file_however_many_tasks_hold_it(spark, tables, tmp_path):
+    feed, updates = tables
+    few = updates.where("delivery_id % 500 = 0")
+    catch_up(feed, few.unionAll(few), str(tmp_path / "state"), 10**6)
+    ids = few.select("delivery_id").distinct().count()
+    assert len(spark.read.parquet(str(tmp_path / "state" / "applied")).inputFiles()) == ids > 0
+
+
 def test_nothing_to_catch_up_gives_the_feed(spark, tables, tmp_path):
     feed, updates = tables
     assert_same_rows(rows(catch_up(feed, updates, str(tmp_path / "state"), -1)), rows(feed))
