@@ -42,6 +42,8 @@ MAX_DISTANCE = 31
 # Parities of a set's shingles by bucket fill this many 64-bit values.  Two sets differ
 # in at least as many shingles as their parities do.
 SKETCH = 8
+# How many earlier differences go with each one, to tell whether two texts have met before.
+EARLIER = 16
 
 _RANDOM = np.random.default_rng(2024)
 _XOR = _RANDOM.integers(0, 2**63, CHUNKS * WIDTH, dtype=np.uint64)
@@ -191,7 +193,9 @@ def _sharing_differences(compared: DataFrame, percent: int) -> DataFrame:
     with the centre, share differences: over (1 - d) / (2 - d) of those of either
     linked one, for the largest distance d, and all but as many as may lie between it and
     another set, given the shingles that no other set has.  In any fixed order, the first of them then is
-    among as many first differences as can be missing, and one.
+    among as many first differences as can be missing, and one.  Texts meet on each
+    difference they share, which for long texts are many.  Only the first one counts, so
+    those with a shared one among the ``EARLIER`` before them are passed over.
     """
     d = (100 - percent) / 100
     differences, size = F.size("differ"), F.col("size")
@@ -199,14 +203,18 @@ def _sharing_differences(compared: DataFrame, percent: int) -> DataFrame:
     least = F.ceil(differences - between - 1e-6)
     common = F.when(F.col("near"), F.greatest(least, F.floor(differences * (1 - d) / (2 - d)) + 1)).otherwise(least)
     first = F.slice(F.array_sort("differ"), 1, F.greatest(F.lit(0), differences - F.greatest(F.lit(1), common) + 1).cast("int"))
-    one = compared.select("centre", "middle", "id", "component", "near", "size", "sketch", F.explode(first).alias("item"))
+    one = compared.select("centre", "middle", "id", "component", "near", "size", "sketch", first.alias("first"))
+    one = one.select("*", F.posexplode("first").alias("place", "item"))
+    start = F.greatest(F.lit(0), F.col("place") - EARLIER)
+    one = one.withColumn("earlier", F.slice("first", start + 1, F.col("place") - start)).drop("first", "place")
     two = one.toDF(*[f"{c}_b" for c in one.columns])
     apart = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH)), F.lit(0))
     pairs = one.where("not near").join(
         two,
         (F.col("item") == F.col("item_b")) & (F.col("centre") == F.col("centre_b")) & (F.col("middle") == F.col("middle_b"))
         & (F.col("component") != F.col("component_b")) & (F.col("near_b") | (F.col("id") < F.col("id_b")))
-        & ((100 + percent) * apart <= (100 - percent) * (size + F.col("size_b"))),
+        & ((100 + percent) * apart <= (100 - percent) * (size + F.col("size_b")))
+        & ~F.arrays_overlap("earlier", "earlier_b"),
     )
     return _ordered(pairs.select("id", "id_b"))
 

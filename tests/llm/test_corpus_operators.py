@@ -213,6 +213,15 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     assert got == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_texts_meet_once_however_many_differences_they_share(spark, monkeypatch):
+    # Two texts that differ from the centre of their key in 300 shingles each, 290 of them the same.
+    rows = [(i, 9, 9, 600, 10, [0] * 8, list(range(10 * i, 10 * i + 300)), False, i) for i in (1, 2)]
+    columns = "id long, centre long, middle long, size long, alone long, sketch array<long>, differ array<long>, near boolean"
+    monkeypatch.setattr(near, "_ordered", lambda pairs: pairs)
+    met = near._sharing_differences(spark.createDataFrame(rows, f"{columns}, component long"), 75)
+    assert [tuple(r) for r in met.collect()] == [(1, 2)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.id: r.component for r in connected_components(links).collect()}
