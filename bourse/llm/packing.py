@@ -19,68 +19,73 @@ from tokenizers import Tokenizer
 
 # Documents are balanced in groups that fill about this many sequences.
 GROUP_SEQUENCES = 24
-# Token ids of at most this many words, and of as many spellings of them as a
-# quarter of that, are remembered by each Python worker.
-REMEMBERED_WORDS = 800_000
+# Each Python worker remembers the token ids of at least this many units of text,
+# and of at most twice as many; longer units than these are not remembered.
+REMEMBERED_UNITS = 150_000
+REMEMBERED_LENGTH = 64
 ID_BYTES = 4
 
 # White space that str.split and the tokenizer treat differently.
 _UNUSUAL_SPACE = re.compile("[\x1c-\x1f]")
-
-
-# A word of Latin letters, and the punctuation that follows it.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)").fullmatch
-
-
-class WordTokens:
-    """Token ids of texts as little-endian 32-bit numbers, remembered by word.
-
-    The tokenizer folds case and never joins characters across white space, nor
-    letters with punctuation.  So the ids of a text are those of its words in
-    turn, those of a plain word are those of its letters in lower case and of its
-    punctuation, and each of these is encoded once.
+_BEYOND_LATIN_1 = re.compile("[^\x00-\xff]").search
+# The units that the tokenizer encodes by themselves, in lower-case text of Latin-1 characters.
+_LETTERS, _NUMBERS, _SPACE = "a-zªµºß-öø-ÿ", "0-9²³¹¼½¾", "\t-\r \x85\xa0"
+_units = re.compile(
+    f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^{_LETTERS}{_NUMBERS}{_SPACE}]+"
+).findall
+# A byte-level vocabulary writes the bytes that do not print as characters from 256 on.
+_UNPRINTED = [*range(33), *range(127, 161), 173]
+_BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(_UNPRINTED)}
+
+
+class WordTokens(dict):
+    """Token ids of texts as little-endian 32-bit numbers, remembered by unit.
+
+    The tokenizer folds case and cuts a text into runs of letters, single digits and
+    runs of other characters before it encodes each of these units by itself.  So
+    the ids of a text are those of its units in turn, and a frequent unit is encoded
+    once.  A word with characters beyond Latin-1 is a unit as a whole.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {"": b""}
-        self.spellings: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.earlier: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def _learn(self, spellings: set[str]) -> None:
-        """Encode the words of new spellings, those of plain letters in one call."""
-        parts = {}
-        for word in spellings:
-            plain = _PLAIN(word)
-            parts[word] = (plain[1].lower(), plain[2]) if plain else ("", word)
-        new = list({letters for letters, _ in parts.values() if letters not in self.words})
-        if new:
-            found = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
-            ids = np.array(found.ids, dtype="<u4").tobytes()
-            ends = np.flatnonzero(np.diff(found.word_ids, append=-1)) + 1
-            start = 0
-            for word, end in zip(new, (ends * ID_BYTES).tolist()):
-                self.words[word] = ids[start:end]
-                start = end
-        for word, (letters, rest) in parts.items():
-            if rest not in self.words:
-                self.words[rest] = self._encode(rest)
-            self.spellings[word] = self.words[letters] + self.words[rest]
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words = {"": b""}
-        if len(self.spellings) > REMEMBERED_WORDS // 4:
-            self.spellings.clear()
-        split = [None if _UNUSUAL_SPACE.search(t) else t.split() for t in texts]
-        self._learn({w for words in split if words for w in words if w not in self.spellings})
-        return [
-            self._encode(t) if words is None else b"".join(map(self.spellings.__getitem__, words))
-            for t, words in zip(texts, split)
-        ]
+    def __missing__(self, unit: str) -> bytes:
+        ids = self.earlier.get(unit)
+        if ids is None:
+            if _BEYOND_LATIN_1(unit):
+                ids = self._encode(unit)
+            else:
+                written = unit if unit.isalpha() and unit.isascii() else (
+                    unit.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+                )
+                ids = b"".join([t.id.to_bytes(ID_BYTES, "little") for t in self.model.tokenize(written)])
+        if len(unit) <= REMEMBERED_LENGTH:
+            self[unit] = ids
+        return ids
+
+    def ids(self, text: str) -> bytes:
+        """The ids of a text."""
+        if len(self) > REMEMBERED_UNITS:
+            # Units still in use come back from the earlier ones.
+            self.earlier = dict(self)
+            self.clear()
+        if any(token in text for token in self.special):
+            return self._encode(text)
+        if not _BEYOND_LATIN_1(text):
+            units = _units(text.lower())
+        elif _UNUSUAL_SPACE.search(text):
+            return self._encode(text)
+        else:
+            units = [u for w in text.split() for u in ([w] if _BEYOND_LATIN_1(w) else _units(w.lower()))]
+        return b"".join(map(self.__getitem__, units))
 
 
 @cache
@@ -236,9 +241,8 @@ def pack_documents(
             types = [batch.schema.field("id").type, *[pa.int64()] * 6, *[pa.binary()] * with_ids]
             for low in range(0, len(batch), 64):
                 part = batch.slice(low, 64)
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                for doc, ids in zip(part.column("id").to_pylist(), tokens.ids(texts)):
-                    ids += end
+                for doc, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
+                    ids = tokens.ids(text or "") + end
                     group.append(Piece(doc, 0, memoryview(ids), len(ids) // ID_BYTES))
                     held += len(group[-1])
                     if held >= GROUP_SEQUENCES * capacity:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 
 from bourse.llm import near_duplicates as near
+from bourse.llm import packing
 from bourse.llm.boosting import fit
 from bourse.llm.components import connected_components
 from bourse.llm.decontamination import common_words, find_benchmark_passages
@@ -164,6 +165,20 @@ def test_packing_is_an_exact_round_trip(spark):
         assert total == 512 or total < 512 and total & (total - 1) == 0
 
 
+def test_remembered_token_ids_are_exact_and_bounded(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_UNITS", 300)
+    tokens, draw = packing.WordTokens(tokenizer_file()), random.Random(5)
+    latin = [chr(i) for i in range(256)]
+    # Texts made up for the test.
+    alphabets = [latin, latin + list("’œİΣσ中😀\u0301\u3000½"), list("'stmredvl aBC1.\n")]
+    texts = ["".join(draw.choices(alphabets[i % 3], k=draw.randint(0, 40))) for i in range(3000)]
+    for text in [*texts, "a<|endoftext|>b", "long" * 100]:
+        expected = tokens.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(tokens.ids(text), "<u4").tolist() == expected, text
+        assert len(tokens) + len(tokens.earlier) <= 2 * 340
+    assert "long" * 100 not in tokens
+
+
 def test_differencing_balances_bins():
     sizes = random.Random(1).choices(range(1, 100), k=60)
     bins = balance(sizes, 5)
