@@ -8,7 +8,7 @@ import statistics
 
 import pytest
 
-from bourse.operators import profiling
+from bourse.operators import cleaning, profiling
 
 
 @pytest.mark.parametrize("limit", [1, 20, 1_000_000])
@@ -37,3 +37,21 @@ def test_distinct_counts_copy_no_rows(spark):
     assert [tuple(r) for r in counts.collect()] == [("x", 2), ("t", 4), ("n", 2)]
     assert "Expand" not in counts._jdf.queryExecution().toString()
     assert {r.n_distinct for r in profiling.distinct_counts(df.limit(0)).collect()} == {0}
+
+
+def test_both_middle_ranks_share_a_sketch(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "SELECT_MAX_CANDIDATES", 100)
+    sketched, sketch = [], profiling.F.percentile_approx
+    monkeypatch.setattr(profiling.F, "percentile_approx", lambda *a: sketched.append(a) or sketch(*a))
+    df = spark.range(1000).selectExpr("double(id) AS a", "double(id * id) AS b")
+    assert profiling.exact_median_values(df, ["a", "b"]) == {"a": (1000, 499.5), "b": (1000, (499**2 + 500**2) / 2)}
+    assert len(sketched) == 2
+
+
+def test_pruning_counts_no_kept_columns(spark, monkeypatch):
+    screened, screen = [], cleaning.distinct_screen
+    monkeypatch.setattr(cleaning, "distinct_screen", lambda df, **k: screened.extend(df.columns) or screen(df, **k))
+    df = spark.range(100).selectExpr("id % 2 AS few", "id AS many", "1 AS kept")
+    assert cleaning.columns_to_prune(df, keep=["kept"]) == ["few"]
+    assert screened == ["few", "many"]
+    assert cleaning.columns_to_prune(df, keep=df.columns) == []
