@@ -55,3 +55,17 @@ def test_pruning_counts_no_kept_columns(spark, monkeypatch):
     assert cleaning.columns_to_prune(df, keep=["kept"]) == ["few"]
     assert screened == ["few", "many"]
     assert cleaning.columns_to_prune(df, keep=df.columns) == []
+
+
+def test_pruning_counts_only_columns_near_a_limit(spark, monkeypatch):
+    counted, count = [], profiling.distinct_counts
+
+    def counting(df, columns=None):
+        counted.extend(columns or df.columns)
+        return count(df, columns)
+
+    monkeypatch.setattr(profiling, "distinct_counts", counting)
+    monkeypatch.setattr(cleaning, "distinct_counts", counting)
+    df = spark.range(1000).selectExpr("id % 2 AS few", "id % 19 AS below", "id % 20 AS enough", "id % 500 AS many")
+    assert cleaning.columns_to_prune(df) == ["few", "below"]
+    assert counted == ["below", "enough"]
